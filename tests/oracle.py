@@ -26,7 +26,13 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+# Error columns are compared as present or absent: their wording is free.
+FLAG_COLUMNS = ("error",)
+
+
 def norm(value, json_cols=(), key=None):
+    if key in FLAG_COLUMNS:
+        return value is not None
     if value is None:
         return None
     if key in json_cols and isinstance(value, str):
