@@ -20,19 +20,19 @@ def as_utc(value: str | datetime) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-def _micros(value: datetime) -> int:
+def epoch_micros(value: datetime) -> int:
     delta = value - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
 def ts_lit(value: str | datetime) -> Column:
     """A timestamp literal for an instant, independent of the session time zone."""
-    return F.timestamp_micros(F.lit(_micros(as_utc(value))))
+    return F.timestamp_micros(F.lit(epoch_micros(as_utc(value))))
 
 
 def minus_seconds(value: str | datetime, seconds: float) -> Column:
     """``value - seconds`` as a timestamp literal."""
-    return F.timestamp_micros(F.lit(_micros(as_utc(value)) - int(round(seconds * 1_000_000))))
+    return F.timestamp_micros(F.lit(epoch_micros(as_utc(value)) - int(round(seconds * 1_000_000))))
 
 
 def plus_micros(ts: Column, micros: int | Column) -> Column:

@@ -85,3 +85,12 @@ SELECT q.organization_id, q.slots_allowed,
   (SELECT count(*) FROM fs WHERE fs.organization_id = q.organization_id) AS selected
 FROM organization_quota q
 """
+
+
+def scheduler_replay(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The exact launch order of the single-pick scheduling loop until nothing more can start."""
+    from jobledger.operators.replay import scheduler_replay as replay
+    from jobledger.plans.profile import AS_OF
+
+    jobs, states, payloads, quotas = _ledger(spark, base)
+    return replay(FA.eligible_jobs(jobs, states, payloads, quotas), quotas, as_of or AS_OF)
