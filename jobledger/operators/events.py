@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobledger.functions.exprs import with_evaluated_once
 from jobledger.functions.ids import DEFAULT_BUCKET, canonical_uuid, is_uuid, manifest_uri, normalize_task_id
 from jobledger.functions.payloads import channels_is_list, parse
 from jobledger.functions.states import pushed_package_state
@@ -64,12 +65,15 @@ def decode_task_events(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     otherwise exit code 0 means SUCCEEDED and anything else (or no container) FAILED.
     Variables come from the first container override; the last duplicate wins.
     """
-    d = F.from_json(F.col("body"), TASK_EVENT_SCHEMA).getField("detail")
+    # Parse each body once; everything below only reads fields of the result.
+    parsed = with_evaluated_once(raw.select("message_id", "received_at", "body"),
+                                 F.from_json(F.col("body"), TASK_EVENT_SCHEMA).getField("detail"), "_d")
+    d = F.col("_d")
     env = F.get(d.getField("overrides").getField("containerOverrides"), 0).getField("environment")
     first = F.get(d.getField("containers"), 0)
     status = first.getField("lastStatus")
     exit_zero = F.coalesce(first.getField("exitCode").try_cast("double") == 0, F.lit(False))
-    staged = raw.select(
+    staged = parsed.select(
         "message_id", "received_at", *(["body"] if keep_body else []),
         d.getField("taskArn").alias("_task"),
         d.getField("clusterArn").alias("_cluster"),
@@ -163,8 +167,8 @@ def resolve_payloads(accepted: DataFrame, payloads: DataFrame) -> DataFrame:
 
     A payload id that matches no payload is an error; no other source is tried.
     """
-    p = payloads.select(F.col("id").alias("_pid"), "kind", "payload", "package_id",
-                        parse(F.col("payload")).alias("_j"))
+    p = with_evaluated_once(payloads.select(F.col("id").alias("_pid"), "kind", "payload", "package_id"),
+                            parse(F.col("payload")), "_j")
     out = accepted.join(p, accepted["payload_id"] == p["_pid"], "left")
     missing = F.col("payload_id").isNotNull() & F.col("_pid").isNull()
     return out.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.cursor import encode_cursor
+from jobledger.functions.exprs import with_evaluated_once
 from jobledger.functions.payloads import channels_count, channels_is_list, parse
 from jobledger.functions.ranking import rank_within
 from jobledger.functions.states import inferred_package_state
@@ -16,7 +17,7 @@ MAX_PAGE_SIZE = 1000
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload's JSON expanded into typed columns, with the append flag."""
-    p = payloads.select("id", "kind", "package_id", parse(F.col("payload")).alias("j"))
+    p = with_evaluated_once(payloads.select("id", "kind", "package_id", "payload"), parse(F.col("payload")), "j")
     return p.select(
         "id", "kind",
         F.coalesce("package_id", "j.packageId").alias("package_id"),
@@ -51,8 +52,8 @@ def package_states(jobs: DataFrame, states: DataFrame, payloads: DataFrame) -> D
     combined map-side instead of being sorted in one task.
     """
     roll = state_rollup(states).select("job_id", "state", "last_arrival")
-    p = (payloads.where(F.col("package_id").isNotNull())
-         .select(F.col("id").alias("pid"), "package_id", parse(F.col("payload")).alias("j"))
+    p = (with_evaluated_once(payloads.where(F.col("package_id").isNotNull()).select(
+            F.col("id").alias("pid"), "package_id", "payload"), parse(F.col("payload")), "j")
          .where(F.col("j.channels").isNull())
          .select("pid", "package_id", F.col("j.datasetId").alias("dataset_id")))
     j = jobs.select("id", "payload_id", "organization_id")

@@ -38,7 +38,8 @@ def build_session(master: str | None = None, app_name: str = "jobledger",
     jobs' state.  Leave it ``None`` when the cluster already sets
     ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RUNTIME_CONF.items():
