@@ -52,29 +52,29 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
     """
     s = states.select(F.col("id").alias("state_id"), "job_id", "state", "sent_at", "created_at",
                       F.unix_micros("sent_at").alias("_sent"), F.unix_micros("created_at").alias("_arr"))
+    # All per-job windows share the shuffle by job id.  Ranks are dense over event
+    # times (0-based), so "greater rank" means "strictly later event".
     by_arrival = Window.partitionBy("job_id").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_max_before", F.max("_sent").over(by_arrival))
+    by_event = Window.partitionBy("job_id").orderBy("_sent")
+    whole_job = Window.partitionBy("job_id")
+    s = (s.withColumn("_max_before", F.max("_sent").over(by_arrival))
+         .withColumn("_rank", F.dense_rank().over(by_event) - 1)
+         .withColumn("_top", F.max("_rank").over(whole_job)))
+    s = s.withColumn("_levels", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1)))
+                     .otherwise(F.lit(0)).cast("int"))
+    # Read twice below (element side and probe side): computed once.
+    s = s.checkpoint(eager=True)
     late = s.where(F.col("_max_before") > F.col("_sent"))
-    # Dense rank of event times within the job (0-based), shared by the element side.
-    times = s.select("job_id", "_sent").distinct()
-    times = times.withColumn("_rank", F.dense_rank().over(Window.partitionBy("job_id").orderBy("_sent")) - 1)
-    levels = (times.groupBy("job_id").agg(F.max("_rank").alias("_top"))
-              .select("job_id", "_top",
-                      F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1))).otherwise(F.lit(0))
-                      .cast("int").alias("_levels")))
-    ranked = s.join(times, ["job_id", "_sent"], "inner").join(levels, "job_id", "inner")
     # Element side: each row in its block at every level.
-    elements = ranked.select(
+    elements = s.select(
         "job_id", F.explode(F.sequence(F.lit(0), F.col("_levels"))).alias("_lvl"), "_rank", "_arr"
     ).select("job_id", "_lvl", F.expr("shiftright(_rank, _lvl)").alias("_blk"), "_arr",
              F.lit(1).alias("_elem"), F.lit(None).cast("string").alias("state_id"))
     # Probe side: ranks above r form, at each level, at most one block that is a right
-    # sibling of r's ancestor: level l contributes block (anc(l) xor 1) when anc(l) is
-    # a left child, where anc(l) = rank >> l.
-    late_ranked = late.join(times, ["job_id", "_sent"], "inner").join(levels, "job_id", "inner")
-    probes = late_ranked.select(
-        "job_id", "state_id", "_arr", "_rank",
-        F.explode(F.sequence(F.lit(0), F.col("_levels"))).alias("_lvl"))
+    # sibling of r's ancestor: level l contributes block anc(l) + 1 when anc(l) is a
+    # left child, where anc(l) = rank >> l.
+    probes = late.select("job_id", "state_id", "_arr", "_rank",
+                         F.explode(F.sequence(F.lit(0), F.col("_levels"))).alias("_lvl"))
     anc = F.expr("shiftright(_rank, _lvl)")
     probes = probes.where((anc % 2) == 0).select(
         "job_id", "_lvl", (anc + 1).alias("_blk"), "_arr", F.lit(0).alias("_elem"), "state_id")

@@ -67,11 +67,21 @@ def eligible_from_pool(pool: DataFrame, last_sub: DataFrame) -> DataFrame:
                       "in_motion", "slots_allowed", "last_submitted")
 
 
+def scheduling_inputs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame):
+    """The pool and per-user last submissions, from one pass over the state log.
+
+    Both derive from the job/state frame, which several branches read (the pool,
+    its in-motion counts and busy packages, the submissions); it is checkpointed
+    once so that the state log is aggregated once instead of once per branch.
+    """
+    frame = ledger_frame(jobs, states).checkpoint(eager=True)
+    return scheduling_pool(frame, payloads, quotas), user_last_submitted(frame)
+
+
 def eligible_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """Waiting jobs that may start now, with the fields fair ordering needs."""
-    frame = ledger_frame(jobs, states)
-    pool = scheduling_pool(frame, payloads, quotas)
-    return eligible_from_pool(pool, user_last_submitted(frame))
+    pool, last_sub = scheduling_inputs(jobs, states, payloads, quotas)
+    return eligible_from_pool(pool, last_sub)
 
 
 def max_free_slots(quotas: DataFrame) -> int:
@@ -122,9 +132,8 @@ def next_jobs(eligible: DataFrame, k: int = 1) -> DataFrame:
 
 def quota_utilization(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per organization with a quota: in motion, free slots, waiting, eligible and selected."""
-    frame = ledger_frame(jobs, states)
-    pool = scheduling_pool(frame, payloads, quotas)
-    eligible = eligible_from_pool(pool, user_last_submitted(frame))
+    pool, last_sub = scheduling_inputs(jobs, states, payloads, quotas)
+    eligible = eligible_from_pool(pool, last_sub)
     selected = fair_share(eligible, max_free_slots(quotas))
     counts = pool.groupBy("organization_id").agg(
         F.count_if(is_in(F.col("state"), IN_MOTION)).alias("in_motion"),

@@ -24,11 +24,12 @@ def manifest_text(kind: Column, job_id: Column, organization_id: Column, payload
 
 
 def build_manifests(jobs: DataFrame, payloads: DataFrame, route: str = "launch",
-                    bucket: str = DEFAULT_BUCKET) -> DataFrame:
+                    bucket: str = DEFAULT_BUCKET, keep: bool = False) -> DataFrame:
     """Manifest and address for each job in ``jobs`` (``id``, ``organization_id``, ``payload_id``).
 
     Route ``launch`` accepts workflow, export and append payloads; route ``upload``
     only uploads.  Another kind, or no payload, gives a null manifest and an error.
+    With ``keep`` the columns of ``jobs`` are kept beside the manifest columns.
     """
     kinds = ROUTE_KINDS[route]
     p = payloads.select(F.col("id").alias("_pid"), "kind", "payload")
@@ -36,7 +37,9 @@ def build_manifests(jobs: DataFrame, payloads: DataFrame, route: str = "launch",
     ok = F.col("kind").isin(*kinds)
     error = (F.when(F.col("_pid").isNull(), F.lit("no payload"))
              .when(~ok, F.concat(F.lit(f"payload kind not accepted on route {route}: "), F.col("kind"))))
+    kept = [c for c in jobs.columns if c not in ("kind",)] if keep else []
     return out.select(
+        *kept,
         F.col("id").alias("job_id"), "kind", manifest_uri(F.col("id"), bucket).alias("uri"),
         F.when(ok, manifest_text(F.col("kind"), F.col("id"), F.col("organization_id"), F.col("payload")))
          .alias("manifest"),
@@ -54,8 +57,12 @@ def export_manifests(jobs: DataFrame, payloads: DataFrame, bucket: str = DEFAULT
                       .alias("manifest"))
 
 
-def launch_specs(selected: DataFrame, bucket: str = DEFAULT_BUCKET, environment: str = "prod-east") -> DataFrame:
-    """Container environment for each selected job (``id``, ``payload_id``)."""
+def launch_specs(selected: DataFrame, bucket: str = DEFAULT_BUCKET, environment: str = "prod-east",
+                 keep: bool = False) -> DataFrame:
+    """Container environment for each selected job (``id``, ``payload_id``).
+
+    With ``keep`` the columns of ``selected`` are kept beside ``variables``.
+    """
     jid = F.col("id")
 
     def var(name: str, value: Column) -> Column:
@@ -69,6 +76,8 @@ def launch_specs(selected: DataFrame, bucket: str = DEFAULT_BUCKET, environment:
         var("MANIFEST_KEY", manifest_address(jid)),
         var("ENVIRONMENT", F.lit(environment)),
     )
+    if keep:
+        return selected.select("*", variables.alias("variables"))
     return selected.select(jid.alias("job_id"), "payload_id", variables.alias("variables"))
 
 

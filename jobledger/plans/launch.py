@@ -81,12 +81,10 @@ def dispatch_round(spark: SparkSession, base: str, bucket: str = BUCKET, environ
     whose payload cannot be launched keeps its row with a null manifest and an error.
     """
     sel, payloads = _selected(spark, base)
-    man = LA.build_manifests(sel.select("id", "organization_id", "payload_id"), payloads, "launch", bucket)
-    specs = LA.launch_specs(sel, bucket, environment)
-    return (sel.select(F.col("id").alias("job_id"), "organization_id", "user_id", "package_id", "turn", "slot",
-                       "last_submitted", "load", "sent_at")
-            .join(man.drop("kind"), "job_id", "inner")
-            .join(specs.drop("payload_id"), "job_id", "inner"))
+    with_man = LA.build_manifests(sel, payloads, "launch", bucket, keep=True)
+    specs = LA.launch_specs(with_man, bucket, environment, keep=True)
+    return specs.select("job_id", "organization_id", "user_id", "package_id", "turn", "slot", "last_submitted",
+                        "load", "sent_at", "uri", "manifest", "error", "variables")
 
 
 def manifest_export(spark: SparkSession, base: str, bucket: str = BUCKET) -> DataFrame:

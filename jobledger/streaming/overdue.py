@@ -45,8 +45,12 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _us(ts: pd.Series) -> pd.Series:
-    return pd.to_datetime(ts, utc=True).astype("int64") // 1000
+def _us(ts: pd.Series):
+    """Microseconds since the epoch of a pandas timestamp column, as a numpy array."""
+    values = ts.values
+    if values.dtype.kind != "M":
+        values = pd.to_datetime(ts, utc=True).values
+    return values.astype("datetime64[us]").astype("int64")
 
 
 def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retries: int = 10):
@@ -86,8 +90,7 @@ def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retrie
         for pdf in frames:
             sent = _us(pdf["sent_at"])
             created = _us(pdf["created_at"])
-            for s, c, rid, name in zip(sent, created, pdf["id"], pdf["state"]):
-                s, c = int(s), int(c)
+            for s, c, rid, name in zip(sent.tolist(), created.tolist(), pdf["id"].tolist(), pdf["state"].tolist()):
                 if name == "SUBMITTED":
                     st["submitted_us"] = s if st["submitted_us"] is None else max(st["submitted_us"], s)
                 if name == "UPLOADING":
