@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from jobledger.operators import events as EV
 from jobledger.operators.updates import apply_events as apply_events_op
 from jobledger.plans.profile import AS_OF, BUCKET
-from jobledger.sources.ledger import read_ledger, read_table
+from jobledger.functions.ids import derived_uuid
+from jobledger.sources.ledger import read_ledger, read_table, table_path
+from jobledger.sources.writer import write_tables
 
 
 def _classified(spark: SparkSession, base: str, bucket: str = BUCKET) -> DataFrame:
@@ -25,9 +27,23 @@ def resolve_events(spark: SparkSession, base: str) -> DataFrame:
     return EV.resolve_events(_classified(spark, base))
 
 
-def event_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Dead-letter table of messages that cannot be decoded or matched to a job."""
-    return EV.event_rejects(_classified(spark, base))
+def event_rejects(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Dead-letter table of messages that cannot be decoded or matched to a job.
+
+    With ``write`` the dead letters and the accepted events are both written to a
+    new run folder (the classification is computed once for both), and the written
+    dead letters are returned.
+    """
+    classified = _classified(spark, base)
+    if not write:
+        return EV.event_rejects(classified)
+    classified = classified.persist()
+    try:
+        folder = write_tables(spark, "event_rejects", {"rejects": EV.event_rejects(classified),
+                                                       "accepted": EV.accepted_events(classified)})
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(table_path(folder, "rejects"))
 
 
 def _with_payload(spark: SparkSession, base: str) -> DataFrame:
@@ -46,10 +62,22 @@ def package_updates(spark: SparkSession, base: str) -> DataFrame:
     return EV.package_updates(_with_payload(spark, base)).drop("received_at")
 
 
-def cancel_missing_packages(spark: SparkSession, base: str) -> DataFrame:
-    """CANCELLED rows for updates that target a package that no longer exists."""
+def cancel_missing_packages(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """CANCELLED rows for updates that target a package that no longer exists.
+
+    With ``write`` the rows are appended to the state log: written, with derived
+    ids, as a new part of ``job_state`` in a run folder.
+    """
     updates = EV.package_updates(_with_payload(spark, base))
-    return EV.cancel_missing_packages(updates, read_table(spark, base, "packages"))
+    cancels = EV.cancel_missing_packages(updates, read_table(spark, base, "packages"))
+    if not write:
+        return cancels
+    folder = write_tables(spark, "cancel_missing_packages", {"cancels": cancels})
+    written = spark.read.parquet(table_path(folder, "cancels"))
+    rows = written.select(derived_uuid(F.col("job_id"), F.col("state"), F.col("sent_at")).alias("id"),
+                          "job_id", "state", "sent_at", "created_at")
+    rows.write.parquet(table_path(folder, "job_state_append"))
+    return written
 
 
 def package_latest_push(spark: SparkSession, base: str) -> DataFrame:
@@ -62,11 +90,19 @@ def redelivery_audit(spark: SparkSession, base: str) -> DataFrame:
     return EV.redelivery_audit(read_table(spark, base, "raw_events"))
 
 
-def apply_events(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Accepted events appended to the state log; one summary row per touched job."""
+def apply_events(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True) -> DataFrame:
+    """Accepted events appended to the state log; one summary row per touched job.
+
+    With ``write`` the new state rows, the updated jobs and the stamped quota table
+    are written to a new run folder.
+    """
     ledger = read_ledger(spark, base, validate=False)
     accepted = EV.accepted_events(EV.classify_task_events(read_table(spark, base, "raw_events"), ledger["jobs"]))
-    return apply_events_op(ledger, accepted, as_of)["summary"]
+    out = apply_events_op(ledger, accepted, as_of)
+    if write:
+        write_tables(spark, "apply_events", {"job_state_append": out["new_states"], "jobs": out["jobs"],
+                                             "organization_quota": out["organization_quota"]})
+    return out["summary"]
 
 
 DECODE_CTE = r"""
