@@ -7,9 +7,27 @@ A cursor names the first job of a page: standard padded base64 of
 
 from __future__ import annotations
 
+import base64
+import binascii
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CURSOR_TEXT = re.compile(r"^job:([0-9a-fA-F-]{36}):(-?[0-9]+)$")
+
+
+def parse_cursor(cursor: str) -> tuple[str, int]:
+    """Decode a cursor parameter into ``(job id, created millis)``; malformed ones raise."""
+    try:
+        text = base64.b64decode(cursor.encode("ascii"), validate=True).decode("utf-8")
+    except (binascii.Error, UnicodeError, ValueError) as exc:
+        raise ValueError(f"malformed cursor: {cursor!r}") from exc
+    match = _CURSOR_TEXT.match(text)
+    if not match:
+        raise ValueError(f"malformed cursor: {cursor!r}")
+    return match.group(1), int(match.group(2))
+
 
 def encode_cursor(job_id: Column, created_millis: Column) -> Column:
     text = F.concat(F.lit("job:"), job_id, F.lit(":"), created_millis.cast("string"))

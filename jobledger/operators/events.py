@@ -147,6 +147,16 @@ def classify_task_events(raw: DataFrame, jobs: DataFrame, bucket: str = DEFAULT_
     )
 
 
+def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Route rows with an ``error`` to a side output so the rest continue: ``(good, bad)``.
+
+    The input is persisted so that both outputs come from one evaluation; the
+    caller unpersists it once both are written.
+    """
+    kept = df.persist()
+    return kept.where(F.col("error").isNull()), kept.where(F.col("error").isNotNull())
+
+
 def resolve_events(classified: DataFrame) -> DataFrame:
     """Decoded events matched to the ledger; unknown jobs keep an ``error``."""
     return classified.where(F.col("stage") != "decode").select(*RESOLVED_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.functions.cursor import encode_cursor
+from jobledger.functions.cursor import encode_cursor, parse_cursor
 from jobledger.functions.exprs import with_evaluated_once
 from jobledger.functions.payloads import channels_count, channels_is_list, parse
 from jobledger.functions.ranking import rank_within
@@ -80,14 +80,17 @@ def _package_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame,
 
 
 def page_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, package_id: int,
-              size: int = 100, cursor: tuple[str, int] | None = None) -> DataFrame:
+              size: int = 100, cursor: str | tuple[str, int] | None = None) -> DataFrame:
     """One keyset page of a package's jobs in (created millis, id) order.
 
     ``size + 1`` rows are read; the extra row, when present, becomes the inclusive
-    cursor of the next page.  ``cursor`` is a decoded ``(id, millis)`` pair.
+    cursor of the next page.  ``cursor`` is an encoded cursor or a decoded
+    ``(id, millis)`` pair; a malformed one raises ``ValueError``.
     """
     if not 1 <= size <= MAX_PAGE_SIZE:
         raise ValueError(f"page size must be within 1..{MAX_PAGE_SIZE}")
+    if isinstance(cursor, str):
+        cursor = parse_cursor(cursor)
     cand = _package_jobs(jobs, states, payloads, package_id)
     if cursor is not None:
         cid, cms = cursor

@@ -133,6 +133,15 @@ def completion_current(states: DataFrame) -> DataFrame:
     return current_state(states).select("job_id", is_in(F.col("state"), FINAL_FOR_BACKFILL).alias("completed"))
 
 
+def completion_flags(states: DataFrame, rule: str = "ever") -> DataFrame:
+    """Per job completion by the live rule (``ever``) or the backfill rule (``current``)."""
+    if rule == "ever":
+        return completion_ever(states)
+    if rule == "current":
+        return completion_current(states)
+    raise ValueError(f"unknown completion rule: {rule}")
+
+
 def state_counts(states: DataFrame) -> DataFrame:
     """How many rows each job recorded for each state (the retry count)."""
     return states.groupBy("job_id", "state").agg(F.count(F.lit(1)).alias("n"))

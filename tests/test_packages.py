@@ -40,8 +40,12 @@ def test_two_pages_of_one(spark):
     text = base64.b64decode(first[0].next_cursor).decode()
     _, cid, millis = text.split(":")
     assert cid == jid(2)
-    second = PK.page_jobs(lg["jobs"], lg["job_state"], lg["payloads"], 8, size=1, cursor=(cid, int(millis))).collect()
-    assert [r.id for r in second] == [jid(2)] and second[0].next_cursor is None
+    second = PK.page_jobs(lg["jobs"], lg["job_state"], lg["payloads"], 8, size=1, cursor=first[0].next_cursor)
+    rows = second.collect()
+    assert [r.id for r in rows] == [jid(2)] and rows[0].next_cursor is None
+    assert int(millis) > 0
+    with pytest.raises(ValueError):
+        PK.page_jobs(lg["jobs"], lg["job_state"], lg["payloads"], 8, size=1, cursor="not-a-cursor")
 
 
 @pytest.mark.parametrize("tables", ["sf0.01"])
