@@ -9,17 +9,17 @@ from jobledger.operators import events as EV
 from jobledger.operators.updates import apply_events as apply_events_op
 from jobledger.plans.profile import AS_OF, BUCKET
 from jobledger.functions.ids import derived_uuid
-from jobledger.sources.ledger import read_ledger, read_table, table_path
+from jobledger.sources.ledger import read_ledger, read_raw_events, read_table, table_path
 from jobledger.sources.writer import write_tables
 
 
 def _classified(spark: SparkSession, base: str, bucket: str = BUCKET) -> DataFrame:
-    return EV.classify_task_events(read_table(spark, base, "raw_events"), read_table(spark, base, "jobs"), bucket)
+    return EV.classify_task_events(read_raw_events(spark, base), read_table(spark, base, "jobs"), bucket)
 
 
 def decode_task_events(spark: SparkSession, base: str) -> DataFrame:
     """Every raw message decoded into a state event, or rejected with a reason."""
-    return EV.decode_task_events(read_table(spark, base, "raw_events"))
+    return EV.decode_task_events(read_raw_events(spark, base))
 
 
 def resolve_events(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +97,10 @@ def apply_events(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True
     are written to a new run folder.
     """
     ledger = read_ledger(spark, base, validate=False)
-    accepted = EV.accepted_events(EV.classify_task_events(read_table(spark, base, "raw_events"), ledger["jobs"]))
+    accepted = EV.accepted_events(EV.classify_task_events(read_raw_events(spark, base), ledger["jobs"]))
+    if write:
+        # Four outputs read the accepted events: decode and resolve them once.
+        accepted = accepted.checkpoint(eager=True)
     out = apply_events_op(ledger, accepted, as_of)
     if write:
         write_tables(spark, "apply_events", {"job_state_append": out["new_states"], "jobs": out["jobs"],

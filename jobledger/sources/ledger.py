@@ -118,6 +118,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Raw message bodies are parsed as JSON, the most expensive step of the status
+    pipeline.  A small or unsplittable file arrives as one partition and would be
+    parsed by one core; it is redistributed first.  Inputs that already have enough
+    partitions (the normal case for large tables) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw_events(spark: SparkSession, base: str) -> DataFrame:
+    """Raw task messages, spread over the cluster for parsing."""
+    return spread(read_table(spark, base, "raw_events"))
+
+
 def normalize_jobs(jobs: DataFrame) -> DataFrame:
     """Jobs with a half-filled task id read as having no task."""
     return jobs.withColumn("task_id", normalize_task_id(F.col("task_id")))
