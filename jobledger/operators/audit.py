@@ -85,3 +85,43 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
     totals = counted.groupBy("state_id").agg(F.sum("_before").alias("overtaken_by"))
     return late.join(totals, "state_id", "inner").select(
         "state_id", "job_id", "state", "sent_at", "created_at", F.col("overtaken_by").cast("bigint"))
+
+
+def job_milestones(jobs: DataFrame, states: DataFrame) -> DataFrame:
+    """Per job with state rows: when it was created, first submitted, first running and first finished.
+
+    Times are first event times of each kind; ``finished`` is the first terminal
+    state (NOT_PROCESSING, SUCCEEDED, FAILED or LOST).  One aggregation over the log.
+    """
+    from jobledger.functions.states import TERMINAL, is_in
+
+    first = states.groupBy("job_id").agg(
+        F.min(F.when(F.col("state") == "SUBMITTED", F.col("sent_at"))).alias("first_submitted"),
+        F.min(F.when(F.col("state") == "RUNNING", F.col("sent_at"))).alias("first_running"),
+        F.min(F.when(is_in(F.col("state"), TERMINAL), F.col("sent_at"))).alias("finished"))
+    j = jobs.select(F.col("id").alias("job_id"), "organization_id", "payload_id", "created_at")
+    return j.join(first, "job_id", "inner")
+
+
+def job_latency(jobs: DataFrame, states: DataFrame, payloads: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per organization and payload kind: how long jobs wait for a launch and how long they run.
+
+    ``wait`` is first submission minus creation, ``run`` is the first terminal state
+    minus the first submission, both in seconds; percentiles are approximate (rank
+    error at most 0.01% of the jobs) and computed from mergeable sketches.
+    """
+    m = job_milestones(jobs, states)
+    p = payloads.select(F.col("id").alias("payload_id"), "kind")
+    m = m.join(p, "payload_id", "left")
+    wait = (F.unix_micros("first_submitted") - F.unix_micros("created_at")).cast("double") / 1e6
+    run = (F.unix_micros("finished") - F.unix_micros("first_submitted")).cast("double") / 1e6
+    m = m.select("organization_id", "kind", "finished", wait.alias("wait"), run.alias("run"))
+    agg = m.groupBy("organization_id", "kind").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count("finished").alias("finished"),
+        F.count("wait").alias("launched"),
+        F.percentile_approx("wait", [0.5, 0.9], accuracy).alias("w"),
+        F.percentile_approx("run", [0.5, 0.9], accuracy).alias("r"))
+    return agg.select("organization_id", "kind", "jobs", "launched", "finished",
+                      F.col("w")[0].alias("wait_p50"), F.col("w")[1].alias("wait_p90"),
+                      F.col("r")[0].alias("run_p50"), F.col("r")[1].alias("run_p90"))

@@ -54,3 +54,9 @@ SELECT r.id AS state_id, r.job_id, r.state, r.sent_at, r.created_at, count(*) AS
 FROM job_state r JOIN job_state s ON s.job_id = r.job_id AND s.sent_at > r.sent_at AND s.created_at < r.created_at
 GROUP BY r.id, r.job_id, r.state, r.sent_at, r.created_at
 """
+
+
+def job_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per organization and payload kind: launch wait and run time percentiles."""
+    return AU.job_latency(read_table(spark, base, "jobs"), read_table(spark, base, "job_state"),
+                          read_table(spark, base, "payloads"))

@@ -80,3 +80,26 @@ def test_rank_within_equals_row_number(spark):
     assert got == want
     g = {r.id: r.global_rank for r in global_rank(df, ["grp", "v", "id"]).collect()}
     assert sorted(g.values()) == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+def test_job_latency_counts_and_percentiles(spark, tables):
+    base = table_dir(tables)
+    jobs, states, payloads = (read_table(spark, base, n) for n in ("jobs", "job_state", "payloads"))
+    got = {(r.organization_id, r.kind): r for r in AU.job_latency(jobs, states, payloads).collect()}
+    m = AU.job_milestones(jobs, states).join(
+        payloads.select(F.col("id").alias("payload_id"), "kind"), "payload_id", "left").collect()
+    groups = {}
+    for r in m:
+        groups.setdefault((r.organization_id, r.kind), []).append(r)
+    assert set(groups) == set(got)
+    for key, rows in groups.items():
+        g = got[key]
+        assert g.jobs == len(rows)
+        assert g.finished == sum(1 for r in rows if r.finished is not None)
+        waits = sorted((r.first_submitted - r.created_at).total_seconds() for r in rows if r.first_submitted)
+        assert g.launched == len(waits)
+        if waits:
+            target = math.ceil(0.5 * len(waits))
+            ranks = [i + 1 for i, v in enumerate(waits) if abs(v - g.wait_p50) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(waits))
