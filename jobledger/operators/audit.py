@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.ranking import rank_within
+
 
 def arrival_lag_quantiles(states: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per state: row count, approximate p50/p90/p99 and the exact maximum of the arrival lag.
@@ -37,53 +39,45 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
 
     A row r is overtaken by every row s of its job with ``s.sent_at > r.sent_at`` and
     ``s.created_at < r.created_at``; ``overtaken_by`` counts them.  This is a
-    dominance count, computed without pairing rows:
-
-    1. a running maximum of sent_at over strictly earlier arrivals finds the rows
-       that are overtaken at all (usually few);
-    2. each job's distinct event times are ranked, and every row is filed under the
-       dyadic blocks of that rank (one per level, ``log2`` levels);
-    3. an overtaken row asks, for each block that covers part of the ranks above its
-       own, how many of the block's rows arrived before it: a running count in
-       arrival order within the block.
-
-    Rows per job are only ever sorted and counted, never paired, so a job with a
-    large share of the log costs ``O(n log n)`` rows instead of ``O(n^2)`` pairs.
+    dominance count, computed without pairing rows and without sorting any job in
+    one task (one job may hold a large share of the log):
+
+    1. each job's distinct event times are ranked (0-based), so "later event" is
+       "greater rank", and every row is filed under the dyadic block of its rank at
+       each level 0..log2(ranks) (the element side);
+    2. the ranks above r are covered, at each level, by at most one block: the right
+       sibling of r's ancestor when that ancestor is a left child (the probe side);
+    3. for a probe, the elements of its block that arrived strictly earlier are its
+       rank among block rows by (arrival, probes first) minus its rank among the
+       block's probes; summed over levels this is ``overtaken_by``.
+
+    All ranks are computed with ``rank_within`` (a global sort), so even the top
+    block of the busiest job is split over many tasks.  Work is ``O(n log n)`` rows.
     """
     s = states.select(F.col("id").alias("state_id"), "job_id", "state", "sent_at", "created_at",
                       F.unix_micros("sent_at").alias("_sent"), F.unix_micros("created_at").alias("_arr"))
-    # All per-job windows share the shuffle by job id.  Ranks are dense over event
-    # times (0-based), so "greater rank" means "strictly later event".
-    by_arrival = Window.partitionBy("job_id").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    by_event = Window.partitionBy("job_id").orderBy("_sent")
-    whole_job = Window.partitionBy("job_id")
-    s = (s.withColumn("_max_before", F.max("_sent").over(by_arrival))
-         .withColumn("_rank", F.dense_rank().over(by_event) - 1)
-         .withColumn("_top", F.max("_rank").over(whole_job)))
-    s = s.withColumn("_levels", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1)))
-                     .otherwise(F.lit(0)).cast("int"))
+    times = rank_within(s.select("job_id", "_sent").distinct(), ["job_id"], ["_sent"], "_r")
+    times = times.select("job_id", "_sent", (F.col("_r") - 1).alias("_rank"))
+    levels = times.groupBy("job_id").agg(F.max("_rank").alias("_top")).select(
+        "job_id", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1))).otherwise(F.lit(0))
+        .cast("int").alias("_levels"))
+    ranked = (s.join(times, ["job_id", "_sent"], "inner").join(levels, "job_id", "inner")
+              .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.col("_levels"))))
+              .withColumn("_anc", F.expr("shiftright(_rank, _lvl)")))
     # Read twice below (element side and probe side): computed once.
-    s = s.checkpoint(eager=True)
-    late = s.where(F.col("_max_before") > F.col("_sent"))
-    # Element side: each row in its block at every level.
-    elements = s.select(
-        "job_id", F.explode(F.sequence(F.lit(0), F.col("_levels"))).alias("_lvl"), "_rank", "_arr"
-    ).select("job_id", "_lvl", F.expr("shiftright(_rank, _lvl)").alias("_blk"), "_arr",
-             F.lit(1).alias("_elem"), F.lit(None).cast("string").alias("state_id"))
-    # Probe side: ranks above r form, at each level, at most one block that is a right
-    # sibling of r's ancestor: level l contributes block anc(l) + 1 when anc(l) is a
-    # left child, where anc(l) = rank >> l.
-    probes = late.select("job_id", "state_id", "_arr", "_rank",
-                         F.explode(F.sequence(F.lit(0), F.col("_levels"))).alias("_lvl"))
-    anc = F.expr("shiftright(_rank, _lvl)")
-    probes = probes.where((anc % 2) == 0).select(
-        "job_id", "_lvl", (anc + 1).alias("_blk"), "_arr", F.lit(0).alias("_elem"), "state_id")
-    both = elements.unionByName(probes)
-    w = (Window.partitionBy("job_id", "_lvl", "_blk").orderBy("_arr", "_elem")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = both.withColumn("_before", F.sum("_elem").over(w)).where(F.col("_elem") == 0)
-    totals = counted.groupBy("state_id").agg(F.sum("_before").alias("overtaken_by"))
-    return late.join(totals, "state_id", "inner").select(
+    ranked = ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc").checkpoint(eager=True)
+    elements = ranked.select("job_id", "_lvl", F.col("_anc").alias("_blk"), "_arr", F.lit(1).alias("_elem"),
+                             "state_id")
+    probes = ranked.where(F.col("_anc") % 2 == 0).select(
+        "job_id", "_lvl", (F.col("_anc") + 1).alias("_blk"), "_arr", F.lit(0).alias("_elem"), "state_id")
+    block = ["job_id", "_lvl", "_blk"]
+    among_all = rank_within(elements.unionByName(probes), block, ["_arr", "_elem", "state_id"], "_all")
+    among_all = among_all.where(F.col("_elem") == 0).select(*block, "state_id", "_all")
+    among_probes = rank_within(probes, block, ["_arr", "state_id"], "_own")
+    counted = among_all.join(among_probes.select(*block, "state_id", "_own"), block + ["state_id"], "inner")
+    totals = (counted.groupBy("state_id").agg(F.sum(F.col("_all") - F.col("_own")).alias("overtaken_by"))
+              .where(F.col("overtaken_by") > 0))
+    return s.join(totals, "state_id", "inner").select(
         "state_id", "job_id", "state", "sent_at", "created_at", F.col("overtaken_by").cast("bigint"))
 
 
