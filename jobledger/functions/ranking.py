@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobledger.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -28,9 +30,7 @@ def global_rank(df: DataFrame, order_by: Sequence[str], name: str = "global_rank
     positions cannot change if a task is recomputed after an executor loss.
     """
     spark = df.sparkSession
-    tagged = (df.orderBy(*order_by)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = cut_lineage(df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_pos", _LOCAL_BITS)).withColumn(
         "_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     counts = sorted((r["_part"], r["n"]) for r in

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.ranking import rank_within
+from jobledger.session import cut_lineage
 
 
 def arrival_lag_quantiles(states: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -65,7 +66,7 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
               .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.col("_levels"))))
               .withColumn("_anc", F.expr("shiftright(_rank, _lvl)")))
     # Read twice below (element side and probe side): computed once.
-    ranked = ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc").checkpoint(eager=True)
+    ranked = cut_lineage(ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc"))
     elements = ranked.select("job_id", "_lvl", F.col("_anc").alias("_blk"), "_arr", F.lit(1).alias("_elem"),
                              "state_id")
     probes = ranked.where(F.col("_anc") % 2 == 0).select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.states import IN_MOTION, is_in
 from jobledger.functions.timeutil import NEVER_SUBMITTED, ts_lit
 from jobledger.operators.views import state_rollup
+from jobledger.session import cut_lineage
 
 
 def ledger_frame(jobs: DataFrame, states: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def scheduling_inputs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, q
     its in-motion counts and busy packages, the submissions); it is checkpointed
     once so that the state log is aggregated once instead of once per branch.
     """
-    frame = ledger_frame(jobs, states).checkpoint(eager=True)
+    frame = cut_lineage(ledger_frame(jobs, states))
     return scheduling_pool(frame, payloads, quotas), user_last_submitted(frame)
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from jobledger.functions.ranking import global_rank
 from jobledger.functions.timeutil import epoch_micros, as_utc
 from jobledger.operators.fairness import max_free_slots
+from jobledger.session import cut_lineage
 
 PICK_SCHEMA = T.StructType([
     T.StructField("organization_id", T.LongType()),
@@ -120,7 +121,7 @@ def scheduler_replay(eligible: DataFrame, quotas: DataFrame, as_of) -> DataFrame
                        F.unix_micros("sent_at").alias("sent_us"), ls_us.alias("ls_us"),
                        F.when(ls_us <= F.lit(as_of_us), 0).otherwise(2).alias("cls"),
                        "in_motion", "slots_allowed", "free")
-    cand = cand.checkpoint(eager=True)
+    cand = cut_lineage(cand)
     # One pass for both numbers: the picks possible at most, and the earliest last
     # submission after as_of; the replay is undefined if the latter is within reach.
     stats = (cand.groupBy("organization_id")

@@ -10,6 +10,7 @@ from jobledger.operators.updates import apply_events as apply_events_op
 from jobledger.plans.profile import AS_OF, BUCKET
 from jobledger.functions.ids import derived_uuid
 from jobledger.sources.ledger import read_ledger, read_raw_events, read_table, table_path
+from jobledger.session import cut_lineage
 from jobledger.sources.writer import write_tables
 
 
@@ -100,7 +101,7 @@ def apply_events(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True
     accepted = EV.accepted_events(EV.classify_task_events(read_raw_events(spark, base), ledger["jobs"]))
     if write:
         # Four outputs read the accepted events: decode and resolve them once.
-        accepted = accepted.checkpoint(eager=True)
+        accepted = cut_lineage(accepted)
     out = apply_events_op(ledger, accepted, as_of)
     if write:
         write_tables(spark, "apply_events", {"job_state_append": out["new_states"], "jobs": out["jobs"],

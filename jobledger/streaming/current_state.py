@@ -42,7 +42,7 @@ def stream_current_state(spark: SparkSession, source: str, out: str, checkpoint:
         write_batch(batch, out, "current_state", batch_id)
 
     writer = current_state_updates(states).writeStream.outputMode("update").foreachBatch(sink)
-    return run_to_end(writer, checkpoint)
+    return run_to_end(writer, checkpoint, spark)
 
 
 def read_current_state(spark: SparkSession, out: str) -> DataFrame:

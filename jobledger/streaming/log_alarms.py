@@ -40,7 +40,7 @@ def stream_log_alarms(spark: SparkSession, source: str, out: str, checkpoint: st
         write_batch(batch, out, "alarms", batch_id)
 
     writer = alarm_counts(logs, rules).writeStream.outputMode("update").foreachBatch(sink)
-    return run_to_end(writer, checkpoint)
+    return run_to_end(writer, checkpoint, spark)
 
 
 def read_log_alarms(spark: SparkSession, out: str) -> DataFrame:

@@ -128,7 +128,7 @@ def stream_overdue(spark: SparkSession, source: str, out: str, checkpoint: str,
         write_batch(batch, out, "overdue", batch_id)
 
     writer = overdue_jobs(states, lateness, **thresholds).writeStream.outputMode("append").foreachBatch(sink)
-    return run_to_end(writer, checkpoint)
+    return run_to_end(writer, checkpoint, spark)
 
 
 def read_overdue(spark: SparkSession, out: str) -> DataFrame:
