@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.ids import normalize_task_id
-from jobledger.functions.states import FINAL_FOR_BACKFILL, IN_MOTION, TERMINAL, is_in, latest_key, state_flags
+from jobledger.functions.states import FINAL_FOR_BACKFILL, TERMINAL, is_in, latest_key, state_flags
 from jobledger.functions.timeutil import NEVER_SUBMITTED, ts_lit
 
 JOB_COLUMNS = ("id", "payload_id", "organization_id", "user_id", "completed", "task_id",
@@ -200,7 +200,3 @@ def completion_drift(jobs: DataFrame, states: DataFrame) -> DataFrame:
     out = view.select("id", "organization_id", F.col("completed").alias("stored"),
                       F.col("ever_terminal").alias("ever"), current.alias("current"), "state")
     return out.where((F.col("stored") != F.col("ever")) | (F.col("stored") != F.col("current")))
-
-
-def in_motion_flag():
-    return is_in(F.col("state"), IN_MOTION)

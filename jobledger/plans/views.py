@@ -13,12 +13,10 @@ from jobledger.sources.ledger import read_ledger, read_table
 def ledger_scan(spark: SparkSession, base: str) -> DataFrame:
     """Typed scan of the four ledger tables: every job with its task id normalized.
 
-    Fails when the state log holds a state name outside the vocabulary.
+    All four tables are opened with their declared schemas; the run fails when the
+    state log holds a state name outside the vocabulary.
     """
-    ledger = read_ledger(spark, base, validate=True)
-    for name in ("payloads", "organization_quota"):
-        ledger[name].schema  # the scans are typed; touching the schema resolves the files
-    return ledger["jobs"]
+    return read_ledger(spark, base, validate=True)["jobs"]
 
 
 LEDGER_SCAN_SQL = """
