@@ -114,8 +114,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Scan one table with its declared schema (a file, or a folder that may be partitioned)."""
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(base, name)).select(*schema.fieldNames())
 
 
 def spread(df: DataFrame) -> DataFrame:

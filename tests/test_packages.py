@@ -58,3 +58,24 @@ def test_pages_cover_each_job_once(spark, tables):
                                                        F.count_distinct("page_cursor").alias("c"))
     assert per_page.where(F.col("n") > 3).count() == 0
     assert per_page.where((F.col("page") > 1) & (F.col("c") != 1)).count() == 0
+
+
+def test_laid_out_ledger_round_trips(spark):
+    import os
+    import tempfile
+
+    from jobledger.operators import views as V
+    from jobledger.sources.layout import write_ledger
+    from jobledger.sources.ledger import read_table
+    from tests.oracle import rows_of
+
+    base = table_dir("odd")
+    ledger = {n: read_table(spark, base, n) for n in ("jobs", "job_state", "payloads", "organization_quota")}
+    out = os.path.join(tempfile.mkdtemp(prefix="layout-"), "ledger")
+    write_ledger(ledger, out, files_per_table=4)
+    for name, df in ledger.items():
+        back = read_table(spark, out, name)
+        cols = df.columns
+        assert rows_of([tuple(r) for r in back.collect()], cols) == rows_of([tuple(r) for r in df.collect()], cols)
+    view = V.job_view(read_table(spark, out, "jobs"), read_table(spark, out, "job_state"))
+    assert view.count() == V.job_view(ledger["jobs"], ledger["job_state"]).count()
