@@ -10,7 +10,7 @@ from jobledger.functions.exprs import with_evaluated_once
 from jobledger.functions.payloads import channels_count, channels_is_list, parse
 from jobledger.functions.ranking import rank_within
 from jobledger.functions.states import inferred_package_state
-from jobledger.operators.views import state_rollup
+from jobledger.operators.views import state_rollup, states_of
 
 MAX_PAGE_SIZE = 1000
 
@@ -72,11 +72,12 @@ def _package_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame,
     if package_id is not None:
         p = p.where(F.col("package_id") == F.lit(package_id))
     p = p.select(F.col("id").alias("pid"), "package_id")
-    roll = state_rollup(states).select("job_id", "state")
     j = jobs.select("id", "organization_id", "user_id", "payload_id", "created_at")
-    return (j.join(p, j["payload_id"] == p["pid"], "inner")
-            .join(roll, j["id"] == roll["job_id"], "inner")
-            .withColumn("millis", F.unix_millis("created_at")))
+    j = j.join(p, j["payload_id"] == p["pid"], "inner")
+    if package_id is not None:
+        states = states_of(states, j)
+    roll = state_rollup(states).select("job_id", "state")
+    return j.join(roll, j["id"] == roll["job_id"], "inner").withColumn("millis", F.unix_millis("created_at"))
 
 
 def page_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, package_id: int,

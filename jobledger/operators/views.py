@@ -55,13 +55,25 @@ def current_state(states: DataFrame) -> DataFrame:
         F.col("state_created_at").alias("created_at"), "state_id")
 
 
-def job_view(jobs: DataFrame, states: DataFrame, ever_terminal: bool = False) -> DataFrame:
+def states_of(states: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The state rows of the given jobs only (a semi-join on job id).
+
+    Used when ``jobs`` is a small selection (one organization, one package): the
+    log is cut down before it is aggregated instead of after.
+    """
+    return states.join(jobs.select(F.col("id").alias("_sel")), states["job_id"] == F.col("_sel"), "left_semi")
+
+
+def job_view(jobs: DataFrame, states: DataFrame, ever_terminal: bool = False, selective: bool = False) -> DataFrame:
     """One row per job that has state rows, with its current state.
 
     ``submitted_at`` is the latest SUBMITTED event of the job, falling back to the
     stored column, which the service itself never fills in.  The task id reads as
-    null when either of its parts is missing.
+    null when either of its parts is missing.  With ``selective`` (``jobs`` is a
+    filtered subset) the state log is first cut to those jobs.
     """
+    if selective:
+        states = states_of(states, jobs)
     roll = state_rollup(states, submitted=True, ever_terminal=ever_terminal)
     extra = ["ever_terminal"] if ever_terminal else []
     return (jobs.join(roll, jobs["id"] == roll["job_id"], "inner")

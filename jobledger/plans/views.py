@@ -116,7 +116,7 @@ def org_open_jobs(spark: SparkSession, base: str, organization_id: int = 1) -> D
     """One organization's jobs not marked completed, with their current state."""
     jobs = read_table(spark, base, "jobs").where(
         (F.col("organization_id") == organization_id) & ~F.col("completed"))
-    view = V.job_view(jobs, read_table(spark, base, "job_state"))
+    view = V.job_view(jobs, read_table(spark, base, "job_state"), selective=True)
     return V.public_columns(view)
 
 
