@@ -118,18 +118,23 @@ def test_selection_laws(spark, tables):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_replay_equals_repeated_single_picks(spark, tables):
     """The replay against the loop it stands for: pick the single next job, mark it, repeat."""
-    from datetime import timedelta
-
     from jobledger.plans import scheduling
 
     base = table_dir(tables)
     got = [tuple(r) for r in scheduling.scheduler_replay(spark, base).orderBy("step").collect()]
     rows = [r.asDict() for r in scheduling.eligible_jobs(spark, base).collect()]
+    assert got == brute_force_replay(rows, AS_OF)
+
+
+def brute_force_replay(rows, as_of):
+    """The single-pick loop itself over eligible rows (dicts), as (step, id, org, user, package)."""
+    from datetime import timedelta
+
     ls = {(r["organization_id"], r["user_id"]): r["last_submitted"].replace(tzinfo=timezone.utc) for r in rows}
     in_motion = {r["organization_id"]: r["in_motion"] for r in rows}
     slots = {r["organization_id"]: r["slots_allowed"] for r in rows}
     waiting = {r["id"]: r for r in rows}
-    blocked, want = set(), []
+    blocked, out = set(), []
     while True:
         best = None
         for r in waiting.values():
@@ -140,12 +145,43 @@ def test_replay_equals_repeated_single_picks(spark, tables):
             if best is None or key < best[0]:
                 best = (key, r)
         if best is None:
-            break
+            return out
         r = best[1]
         o = r["organization_id"]
-        want.append((len(want) + 1, r["id"], o, r["user_id"], r["package_id"]))
+        out.append((len(out) + 1, r["id"], o, r["user_id"], r["package_id"]))
         del waiting[r["id"]]
         in_motion[o] += 1
         blocked.add((o, r["package_id"]))
-        ls[(o, r["user_id"])] = AS_OF + timedelta(microseconds=len(want))
+        ls[(o, r["user_id"])] = AS_OF + timedelta(microseconds=len(out))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_replay_random_ledgers(spark, seed):
+    """Random small ledgers with shared packages, null packages, busy slots and users whose
+    last submission lies after the replay's start (made-up data)."""
+    import random
+
+    rng = random.Random(seed)
+    jobs, states, payloads = [], [], []
+    minutes_to_as_of = int((AS_OF - datetime(2024, 3, 1, tzinfo=timezone.utc)).total_seconds() // 60)
+    for n in range(1, 70):
+        org, user = rng.randint(1, 3), rng.randint(1, 4)
+        pkg = rng.choice([None, 1, 2, 3, 4, 5, 6, 7, 8])
+        jobs.append(job(n, org=org, user=user, created=n))
+        kind = rng.random()
+        if kind < 0.15:
+            states.append(state(n, "RUNNING", n))
+        elif kind < 0.25:
+            # A past or a future submission of this user, then the job finished.
+            when = minutes_to_as_of + rng.choice([-600, 5, 30]) if rng.random() < 0.5 else n
+            states.append(state(n, "SUBMITTED", when))
+            states.append(state(n, "SUCCEEDED", when + 1))
+        else:
+            states.append(state(n, "AVAILABLE", rng.randint(0, 5)))
+        payloads.append(payload(n, package=pkg, package_col=pkg))
+    quotas = [(o, rng.randint(1, 5), None) for o in (1, 2, 3)]
+    lg = ledger(spark, jobs, states, payloads, quotas)
+    el = eligible(lg)
+    got = [tuple(r) for r in scheduler_replay(el, lg["organization_quota"], AS_OF).orderBy("step").collect()]
+    want = brute_force_replay([r.asDict() for r in el.collect()], AS_OF)
     assert got == want
