@@ -115,3 +115,19 @@ def test_launch_outcomes(spark):
     attempts = spark.createDataFrame(rows, SCHEMAS["launch_attempts"])
     out = {r.job_id: (r.state, r.attempt) for r in LA.launch_outcomes(attempts, 2).collect()}
     assert out == {jid(1): ("SUBMITTED", 2), jid(3): ("FAILED", 2), jid(4): ("FAILED", 1), jid(5): ("FAILED", 1)}
+
+
+def test_apply_rejects_unknown_jobs_and_missing_tasks_and_takes_corrections(spark):
+    lg = ledger(spark, jobs=[job(1), job(2)], states=[state(1, "SUBMITTED", 1), state(2, "RUNNING", 1)],
+                quotas=[(1, 10, None)])
+    t = datetime(2024, 3, 2, tzinfo=timezone.utc)
+    ev = events(spark, [("m1", t, jid(1), "RUNNING", t, None, None), ("m2", t, jid(7), "FAILED", t, "a", "b")])
+    out = UP.apply_events(lg, ev, AS_OF)
+    assert sorted(r.message_id for r in out["rejects"].collect()) == ["m1", "m2"]
+    assert out["summary"].count() == 0
+    corrections = spark.createDataFrame([(jid(2), "LOST", AS_OF, None, None)],
+                                        "job_id string, state string, sent_at timestamp, task_arn string, cluster_arn string")
+    applied = UP.apply_events(lg, corrections, AS_OF)
+    row = applied["summary"].first()
+    assert (row.job_id, row.completed) == (jid(2), True)
+    assert applied["new_states"].first().created_at is not None
