@@ -60,16 +60,19 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
     times = rank_within(s.select("job_id", "_sent").distinct(), ["job_id"], ["_sent"], "_r")
     times = times.select("job_id", "_sent", (F.col("_r") - 1).alias("_rank"))
     levels = times.groupBy("job_id").agg(F.max("_rank").alias("_top")).select(
-        "job_id", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1))).otherwise(F.lit(0))
+        "job_id", "_top", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1))).otherwise(F.lit(0))
         .cast("int").alias("_levels"))
     ranked = (s.join(times, ["job_id", "_sent"], "inner").join(levels, "job_id", "inner")
               .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.col("_levels"))))
               .withColumn("_anc", F.expr("shiftright(_rank, _lvl)")))
     # Read twice below (element side and probe side): computed once.
-    ranked = cut_lineage(ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc"))
-    elements = ranked.select("job_id", "_lvl", F.col("_anc").alias("_blk"), "_arr", F.lit(1).alias("_elem"),
-                             "state_id")
-    probes = ranked.where(F.col("_anc") % 2 == 0).select(
+    ranked = cut_lineage(ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc", "_top"))
+    # Probes only ever target right siblings (odd blocks), so only odd blocks need
+    # their elements; a probe whose block starts above the job's top rank is empty.
+    elements = ranked.where(F.col("_anc") % 2 == 1).select(
+        "job_id", "_lvl", F.col("_anc").alias("_blk"), "_arr", F.lit(1).alias("_elem"), "state_id")
+    block_start = F.expr("shiftleft(_anc + 1, _lvl)")
+    probes = ranked.where((F.col("_anc") % 2 == 0) & (block_start <= F.col("_top"))).select(
         "job_id", "_lvl", (F.col("_anc") + 1).alias("_blk"), "_arr", F.lit(0).alias("_elem"), "state_id")
     block = ["job_id", "_lvl", "_blk"]
     among_all = rank_within(elements.unionByName(probes), block, ["_arr", "_elem", "state_id"], "_all")
