@@ -19,6 +19,7 @@ T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 def random_log(spark, seed=3, jobs=12, hot_rows=300):
+    """A made-up state log with one hot job and random arrival delays."""
     rng = random.Random(seed)
     rows = []
     for j in range(jobs):
