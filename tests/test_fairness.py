@@ -185,3 +185,14 @@ def test_replay_random_ledgers(spark, seed):
     got = [tuple(r) for r in scheduler_replay(el, lg["organization_quota"], AS_OF).orderBy("step").collect()]
     want = brute_force_replay([r.asDict() for r in el.collect()], AS_OF)
     assert got == want
+
+
+def test_replay_refuses_a_submission_inside_the_replayed_steps(spark):
+    from datetime import timedelta
+
+    lg = build(spark, [(1, 1, 1), (1, 2, 2)])
+    el = eligible(lg).withColumn(
+        "last_submitted", F.when(F.col("user_id") == 2, F.lit(AS_OF + timedelta(microseconds=1)))
+        .otherwise(F.col("last_submitted")))
+    with pytest.raises(ValueError):
+        scheduler_replay(el, lg["organization_quota"], AS_OF).collect()

@@ -131,3 +131,28 @@ def test_apply_rejects_unknown_jobs_and_missing_tasks_and_takes_corrections(spar
     row = applied["summary"].first()
     assert (row.job_id, row.completed) == (jid(2), True)
     assert applied["new_states"].first().created_at is not None
+
+
+def test_manifests_by_route(spark):
+    lg = ledger(spark, jobs=[job(1, org=4), job(2, org=4), job(3, org=4, payload_id=99)],
+                payloads=[payload(1, kind="append", package=5, channels=[]), payload(2, kind="upload", package=6)])
+    jobs = lg["jobs"].select("id", "organization_id", "payload_id")
+    launch = {r.job_id: r for r in LA.build_manifests(jobs, lg["payloads"], "launch").collect()}
+    m = json.loads(launch[jid(1)].manifest)
+    assert (m["type"], m["importId"], m["organizationId"]) == ("append", jid(1), 4)
+    assert m["content"]["channels"] == [] and m["content"]["packageId"] == 5
+    assert launch[jid(2)].manifest is None and launch[jid(2)].error is not None
+    assert launch[jid(3)].manifest is None and launch[jid(3)].error is not None
+    upload = {r.job_id: r for r in LA.build_manifests(jobs, lg["payloads"], "upload").collect()}
+    assert json.loads(upload[jid(2)].manifest)["type"] == "upload" and upload[jid(1)].manifest is None
+    assert upload[jid(2)].uri == f"s3://ledger-etl-store/jobs/{jid(2)}/manifest.json"
+
+
+def test_launch_spec_variables_in_order(spark):
+    sel = spark.createDataFrame([(jid(1), 7)], "id string, payload_id long")
+    row = LA.launch_specs(sel, "bucket-x", "env-y").first()
+    assert [v.name for v in row.variables] == ["IMPORT_ID", "PAYLOAD_ID", "WORKING_DIR", "PARAMS_FILE",
+                                               "MANIFEST_KEY", "ENVIRONMENT"]
+    assert [v.value for v in row.variables][1:] == ["7", f"s3://bucket-x/jobs/{jid(1)}/scratch",
+                                                    f"s3://bucket-x/jobs/{jid(1)}/manifest.json",
+                                                    f"jobs/{jid(1)}/manifest.json", "env-y"]
