@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobledger.functions.ranking import global_rank
-from jobledger.functions.timeutil import epoch_micros, as_utc
+from jobledger.functions.timeutil import as_utc, epoch_micros
 from jobledger.operators.fairness import max_free_slots
 from jobledger.session import cut_lineage
 

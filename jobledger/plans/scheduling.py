@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import fairness as FA
+from jobledger.operators import replay as RP
+from jobledger.plans.profile import AS_OF
 from jobledger.plans.views import CURRENT_STATE_CTE, SUBMISSION_CTE
 from jobledger.sources.ledger import read_ledger
 
@@ -87,10 +89,7 @@ FROM organization_quota q
 """
 
 
-def scheduler_replay(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+def scheduler_replay(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """The exact launch order of the single-pick scheduling loop until nothing more can start."""
-    from jobledger.operators.replay import scheduler_replay as replay
-    from jobledger.plans.profile import AS_OF
-
     jobs, states, payloads, quotas = _ledger(spark, base)
-    return replay(FA.eligible_jobs(jobs, states, payloads, quotas), quotas, as_of or AS_OF)
+    return RP.scheduler_replay(FA.eligible_jobs(jobs, states, payloads, quotas), quotas, as_of)
