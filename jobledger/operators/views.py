@@ -55,13 +55,19 @@ def current_state(states: DataFrame) -> DataFrame:
         F.col("state_created_at").alias("created_at"), "state_id")
 
 
-def states_of(states: DataFrame, jobs: DataFrame) -> DataFrame:
+def states_of(states: DataFrame, jobs: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
     """The state rows of the given jobs only (a semi-join on job id).
 
-    Used when ``jobs`` is a small selection (one organization, one package): the
-    log is cut down before it is aggregated instead of after.
+    Used when ``jobs`` is a small selection (one organization, one package, one
+    micro-batch): the log is cut down before it is aggregated or joined.  With
+    ``broadcast_limit`` the distinct ids are counted first and, when there are at
+    most that many, broadcast, so the log is filtered where it is read instead of
+    being shuffled; above the limit the semi-join shuffles as usual.
     """
-    return states.join(jobs.select(F.col("id").alias("_sel")), states["job_id"] == F.col("_sel"), "left_semi")
+    ids = jobs.select(F.col("id").alias("_sel")).distinct()
+    if broadcast_limit is not None and ids.count() <= broadcast_limit:
+        ids = F.broadcast(ids)
+    return states.join(ids, states["job_id"] == F.col("_sel"), "left_semi")
 
 
 def job_view(jobs: DataFrame, states: DataFrame, ever_terminal: bool = False, selective: bool = False) -> DataFrame:
