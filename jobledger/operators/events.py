@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from jobledger.functions.exprs import with_evaluated_once
 from jobledger.functions.ids import DEFAULT_BUCKET, canonical_uuid, is_uuid, manifest_uri, normalize_task_id
 from jobledger.functions.payloads import channels_is_list, parse
+from jobledger.functions.ranking import rank_within
 from jobledger.functions.states import pushed_package_state
 from jobledger.functions.timeutil import plus_micros
 
@@ -219,6 +220,27 @@ def package_latest_push(updates: DataFrame) -> DataFrame:
                        "b.package_state", "updates")
 
 
+def package_state_changes(updates: DataFrame) -> DataFrame:
+    """Per package, every change of pushed state in event order, as an outbox consumer sees it.
+
+    Updates are ordered by (sent_at, message_id, job_id) within a package; a row is a
+    change when its state differs from the previous update's (the first update of a
+    package is a change from nothing).  The previous update is found by joining each
+    row to the row ranked one before it, with ranks from a global sort, so a package
+    with a large share of the updates is never sorted in one task.
+    """
+    keys = ["organization_id", "package_id"]
+    u = updates.select(*keys, "sent_at", "message_id", "job_id", "package_state")
+    ranked = rank_within(u, keys, ["sent_at", "message_id", "job_id", "package_state"], "_n")
+    prev = ranked.select(*[F.col(k).alias(f"_p_{k}") for k in keys], (F.col("_n") + 1).alias("_p_n"),
+                         F.col("package_state").alias("previous_state"))
+    cond = [ranked[k].eqNullSafe(prev[f"_p_{k}"]) for k in keys] + [ranked["_n"] == prev["_p_n"]]
+    joined = ranked.join(prev, cond, "left")
+    changed = joined.where(~F.col("package_state").eqNullSafe(F.col("previous_state")))
+    return changed.select(*keys, F.col("_n").alias("update_no"), "sent_at", "job_id", "previous_state",
+                          "package_state")
+
+
 def redelivery_audit(raw: DataFrame) -> DataFrame:
     """Messages delivered more than once, with their delivery span."""
     agg = raw.groupBy("message_id").agg(

@@ -14,7 +14,8 @@ JOBS = {
         (scheduling, ("eligible_jobs", "fair_share", "next_job", "quota_utilization", "scheduler_replay")),
         (packages, ("parse_payloads", "package_id_drift", "package_states", "page_jobs", "package_job_pages")),
         (events, ("decode_task_events", "resolve_events", "event_rejects", "resolve_payloads", "package_updates",
-                  "cancel_missing_packages", "package_latest_push", "redelivery_audit", "apply_events")),
+                  "cancel_missing_packages", "package_latest_push", "package_state_changes", "redelivery_audit",
+                  "apply_events")),
         (launch, ("launch_outcomes", "launch_recording", "build_launch_manifests", "build_upload_manifests",
                   "launch_specs", "dispatch_round", "manifest_export")),
         (updates, ("job_intake", "upload_completion", "quota_upsert")),

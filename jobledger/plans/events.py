@@ -86,6 +86,11 @@ def package_latest_push(spark: SparkSession, base: str) -> DataFrame:
     return EV.package_latest_push(EV.package_updates(_with_payload(spark, base)))
 
 
+def package_state_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of pushed package state, per package in event order."""
+    return EV.package_state_changes(EV.package_updates(_with_payload(spark, base)))
+
+
 def redelivery_audit(spark: SparkSession, base: str) -> DataFrame:
     """Messages the queue delivered more than once."""
     return EV.redelivery_audit(read_table(spark, base, "raw_events"))
@@ -231,6 +236,18 @@ SELECT organization_id, package_id, dataset_id, job_id, sent_at, package_state,
                             ORDER BY sent_at DESC, message_id DESC, job_id DESC) AS rn FROM pu) WHERE rn = 1
 """
 
+PACKAGE_STATE_CHANGES_SQL = "WITH " + PAYLOAD_CTE + """,
+ordered AS (
+  SELECT organization_id, package_id, sent_at, job_id, package_state,
+         row_number() OVER (PARTITION BY organization_id, package_id
+                            ORDER BY sent_at, message_id, job_id, package_state) AS update_no,
+         lag(package_state) OVER (PARTITION BY organization_id, package_id
+                                  ORDER BY sent_at, message_id, job_id, package_state) AS previous_state
+  FROM pu)
+SELECT organization_id, package_id, update_no, sent_at, job_id, previous_state, package_state FROM ordered
+WHERE previous_state IS DISTINCT FROM package_state
+"""
+
 REDELIVERY_AUDIT_SQL = """
 SELECT message_id, count(*) AS deliveries, count(DISTINCT received_at) AS distinct_times,
        min(received_at) AS first_received, max(received_at) AS last_received
