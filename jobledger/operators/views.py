@@ -18,9 +18,6 @@ from jobledger.functions.ids import normalize_task_id
 from jobledger.functions.states import FINAL_FOR_BACKFILL, TERMINAL, is_in, latest_key, state_flags
 from jobledger.functions.timeutil import NEVER_SUBMITTED, ts_lit
 
-JOB_COLUMNS = ("id", "payload_id", "organization_id", "user_id", "completed", "task_id",
-               "submitted_at", "created_at", "updated_at")
-
 
 def state_rollup(states: DataFrame, submitted: bool = False, ever_terminal: bool = False) -> DataFrame:
     """One pass over the state log: per job the current state row and optional extras.
