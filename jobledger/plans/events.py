@@ -139,13 +139,13 @@ d3 AS (SELECT *,
               WHEN task IS NULL THEN 'missing taskArn'
               WHEN cluster IS NULL THEN 'missing clusterArn'
               WHEN upd IS NULL THEN 'missing updatedAt'
-              WHEN sent IS NULL THEN 'bad updatedAt'
+              WHEN sent IS NULL THEN 'updatedAt is not an ISO date-time with offset'
               WHEN import_id IS NULL THEN 'missing IMPORT_ID'
               WHEN NOT regexp_full_match(import_id,
                    '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
                    THEN 'IMPORT_ID is not a UUID'
               WHEN params IS NULL THEN 'missing PARAMS_FILE'
-              WHEN regexp_matches(params, '%([^0-9a-fA-F]|.[^0-9a-fA-F]|.?$)') THEN 'bad escape'
+              WHEN regexp_matches(params, '%([^0-9a-fA-F]|.[^0-9a-fA-F]|.?$)') THEN 'PARAMS_FILE has a bad escape'
          END AS error
        FROM d2),
 dec AS (SELECT message_id, received_at, body,

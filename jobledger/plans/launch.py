@@ -130,20 +130,21 @@ FROM lo JOIN jobs j ON j.id = lo.job_id
 """
 
 
-def _manifest_sql(state: str, kinds: str) -> str:
+def _manifest_sql(state: str, kinds: str, route: str) -> str:
     return "WITH " + CURRENT_STATE_CTE + f"""
 SELECT j.id AS job_id, p.kind, 's3://ledger-etl-store/jobs/' || j.id || '/manifest.json' AS uri,
        CASE WHEN p.kind IN ({kinds}) THEN
          '{{"type":' || to_json(p.kind) || ',"importId":' || to_json(j.id) || ',"organizationId":'
          || j.organization_id || ',"content":' || p.payload || '}}' END AS manifest,
-       CASE WHEN p.id IS NULL OR p.kind NOT IN ({kinds}) THEN 'not accepted' END AS error
+       CASE WHEN p.id IS NULL THEN 'no payload'
+            WHEN p.kind NOT IN ({kinds}) THEN 'payload kind not accepted on route {route}: ' || p.kind END AS error
 FROM jobs j JOIN cur c ON c.job_id = j.id LEFT JOIN payloads p ON p.id = j.payload_id
 WHERE c.state = '{state}'
 """
 
 
-BUILD_LAUNCH_MANIFESTS_SQL = _manifest_sql("SUBMITTED", "'workflow', 'export', 'append'")
-BUILD_UPLOAD_MANIFESTS_SQL = _manifest_sql("UPLOADING", "'upload'")
+BUILD_LAUNCH_MANIFESTS_SQL = _manifest_sql("SUBMITTED", "'workflow', 'export', 'append'", "launch")
+BUILD_UPLOAD_MANIFESTS_SQL = _manifest_sql("UPLOADING", "'upload'", "upload")
 
 LAUNCH_SPECS_SQL = "WITH " + FAIR_SHARE_CTE + """
 SELECT fs.id AS job_id, j.payload_id,

@@ -26,8 +26,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-# Error columns are compared as present or absent: their wording is free.
-FLAG_COLUMNS = ("error",)
+# Columns compared as present or absent rather than by value (none by default).
+FLAG_COLUMNS: tuple[str, ...] = ()
 
 
 def norm(value, json_cols=(), key=None):
