@@ -10,9 +10,11 @@ UPLOADING rows, and arms a timer at the moment the job would become overdue:
   used up ``max_retries`` uploads.
 
 The timer fires when the watermark passes it; if the job has moved on by then,
-nothing is emitted.  Each overdue episode is emitted once.  Rows later than the
-watermark delay are still applied to the state (the log accepts any lateness), but
-an overdue job is only reported once the watermark reaches its deadline.
+nothing is emitted.  Each overdue episode is emitted once.  A job whose latest state
+is final (completed or cancelled) is dropped from the state store once the watermark
+passes that state, so the state holds jobs in flight rather than every job ever
+seen; rows of a dropped job that arrive behind the watermark are ignored, since they
+could not replace its final state.  For jobs still held, late rows are applied.
 """
 
 from __future__ import annotations
@@ -53,6 +55,10 @@ def _us(ts: pd.Series):
     return values.astype("datetime64[us]").astype("int64")
 
 
+# States after which a job's entry may be dropped once the watermark has passed it.
+FINAL_STATES = ("NOT_PROCESSING", "SUCCEEDED", "FAILED", "LOST", "CANCELLED")
+
+
 def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retries: int = 10):
     """The per-job state function for ``applyInPandasWithState``."""
     stale_us = int(stale_hours * 3600 * 1_000_000)
@@ -75,39 +81,56 @@ def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retrie
     def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         job_id = key[0]
         names = [f.name for f in STATE_SCHEMA.fields]
-        st = dict(zip(names, state.get)) if state.exists else {
+        known = state.exists
+        st = dict(zip(names, state.get)) if known else {
             "sent_us": None, "created_us": None, "row_id": None, "state": None, "submitted_us": None,
             "uploads": 0, "emitted_sent_us": None}
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         if state.hasTimedOut:
             due = deadline(st)
             if due is not None and st["emitted_sent_us"] != st["sent_us"]:
                 st["emitted_sent_us"] = st["sent_us"]
                 state.update(tuple(st[n] for n in names))
                 yield emit(job_id, st, due)
-            else:
-                state.update(tuple(st[n] for n in names))
+            elif st["state"] in FINAL_STATES:
+                # Settled and older than the watermark: nothing later can change it.
+                state.remove()
             return
         for pdf in frames:
             sent = _us(pdf["sent_at"])
             created = _us(pdf["created_at"])
             for s, c, rid, name in zip(sent.tolist(), created.tolist(), pdf["id"].tolist(), pdf["state"].tolist()):
+                if not known and s < watermark_us:
+                    # A job settled and evicted earlier: rows behind the watermark cannot
+                    # replace its final state, so they are not kept.
+                    continue
                 if name == "SUBMITTED":
                     st["submitted_us"] = s if st["submitted_us"] is None else max(st["submitted_us"], s)
                 if name == "UPLOADING":
                     st["uploads"] += 1
                 if st["sent_us"] is None or (s, c, rid) > (st["sent_us"], st["created_us"], st["row_id"]):
                     st["sent_us"], st["created_us"], st["row_id"], st["state"] = s, c, rid, name
-        state.update(tuple(st[n] for n in names))
-        due = deadline(st)
-        if due is None or st["emitted_sent_us"] == st["sent_us"]:
+        if st["sent_us"] is None:
             return
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if due <= watermark_us:
-            st["emitted_sent_us"] = st["sent_us"]
+        due = deadline(st)
+        if due is not None and st["emitted_sent_us"] != st["sent_us"]:
+            if due <= watermark_us:
+                st["emitted_sent_us"] = st["sent_us"]
+                state.update(tuple(st[n] for n in names))
+                yield emit(job_id, st, due)
+                return
             state.update(tuple(st[n] for n in names))
-            yield emit(job_id, st, due)
-        else:
             state.setTimeoutTimestamp(due // 1000 + 1)
+            return
+        if st["state"] in FINAL_STATES and due is None:
+            if st["sent_us"] < watermark_us:
+                if known:
+                    state.remove()
+                return
+            state.update(tuple(st[n] for n in names))
+            state.setTimeoutTimestamp(st["sent_us"] // 1000 + 1)
+            return
+        state.update(tuple(st[n] for n in names))
 
     return step
 

@@ -79,7 +79,10 @@ def test_overdue_timers(spark):
         os.path.join(source, "b"))
     work = tempfile.mkdtemp(prefix="overdue-")
     out = os.path.join(work, "out")
-    OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"), lateness="10 minutes",
-                      max_files=1)
+    query = OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"),
+                              lateness="10 minutes", max_files=1)
     flagged = {r.job_id: r.state for r in OV.read_overdue(spark, out).collect()}
     assert flagged == {jid(1): "RUNNING", jid(3): "UPLOADING"}
+    # Settled jobs 2 and 4 were dropped from the state once the watermark passed them.
+    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert held < 5
