@@ -59,8 +59,14 @@ def _us(ts: pd.Series):
 FINAL_STATES = ("NOT_PROCESSING", "SUCCEEDED", "FAILED", "LOST", "CANCELLED")
 
 
-def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retries: int = 10):
-    """The per-job state function for ``applyInPandasWithState``."""
+def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retries: int = 10,
+                  evict_settled: bool = True):
+    """The per-job state function for ``applyInPandasWithState``.
+
+    With ``evict_settled`` a job whose latest state is final leaves the state store
+    once the watermark passes it (one more callback per settled job, state bounded by
+    the jobs in flight); without it every job seen is kept.
+    """
     stale_us = int(stale_hours * 3600 * 1_000_000)
     stuck_us = int(stuck_minutes * 60 * 1_000_000)
 
@@ -122,7 +128,7 @@ def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retrie
             state.update(tuple(st[n] for n in names))
             state.setTimeoutTimestamp(due // 1000 + 1)
             return
-        if st["state"] in FINAL_STATES and due is None:
+        if evict_settled and st["state"] in FINAL_STATES and due is None:
             if st["sent_us"] < watermark_us:
                 if known:
                     state.remove()
@@ -136,10 +142,11 @@ def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retrie
 
 
 def overdue_jobs(states: DataFrame, lateness: str = "1 hour", stale_hours: float = 12,
-                 stuck_minutes: float = 30, max_retries: int = 10) -> DataFrame:
+                 stuck_minutes: float = 30, max_retries: int = 10, evict_settled: bool = True) -> DataFrame:
     """Streaming operator: one row per job and overdue episode."""
+    step = overdue_timer(stale_hours, stuck_minutes, max_retries, evict_settled)
     return (states.withWatermark("sent_at", lateness).groupBy("job_id")
-            .applyInPandasWithState(overdue_timer(stale_hours, stuck_minutes, max_retries), OUTPUT_SCHEMA,
+            .applyInPandasWithState(step, OUTPUT_SCHEMA,
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 
