@@ -64,19 +64,35 @@ def test_monitor_applies_batches_once_across_restart(spark):
     assert updates.where(F.col("job_id") == jid(1)).count() == 3
 
 
-def test_overdue_timers(spark):
+def overdue_input(spark):
+    """A made-up state log: two jobs overdue, two settled in time, one that moves the watermark on."""
     rows = [
-        state(1, "SUBMITTED", 0), state(1, "RUNNING", 1),                           # runs too long
-        state(2, "SUBMITTED", 0), state(2, "RUNNING", 1), state(2, "SUCCEEDED", 60),  # finishes in time
-        state(3, "UPLOADING", 0),                                                     # upload stuck
-        state(4, "UPLOADING", 0), state(4, "NOT_PROCESSING", 10),                     # upload done
-        state(5, "AVAILABLE", 14 * 60),                                               # moves the watermark on
+        state(1, "SUBMITTED", 0), state(1, "RUNNING", 1),
+        state(2, "SUBMITTED", 0), state(2, "RUNNING", 1), state(2, "SUCCEEDED", 60),
+        state(3, "UPLOADING", 0),
+        state(4, "UPLOADING", 0), state(4, "NOT_PROCESSING", 10),
+        state(5, "AVAILABLE", 14 * 60),
     ]
     source = tempfile.mkdtemp(prefix="states-")
-    early = [r for r in rows if r[1] != jid(5)]
-    spark.createDataFrame(early, SCHEMAS["job_state"]).coalesce(1).write.parquet(os.path.join(source, "a"))
+    spark.createDataFrame([r for r in rows if r[1] != jid(5)], SCHEMAS["job_state"]).coalesce(1).write.parquet(
+        os.path.join(source, "a"))
     spark.createDataFrame([r for r in rows if r[1] == jid(5)], SCHEMAS["job_state"]).coalesce(1).write.parquet(
         os.path.join(source, "b"))
+    return source
+
+
+def test_overdue_timers_can_keep_every_job(spark):
+    source = overdue_input(spark)
+    work = tempfile.mkdtemp(prefix="overdue-keep-")
+    out = os.path.join(work, "out")
+    query = OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"),
+                              lateness="10 minutes", max_files=1, evict_settled=False)
+    assert {r.job_id for r in OV.read_overdue(spark, out).collect()} == {jid(1), jid(3)}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+
+
+def test_overdue_timers(spark):
+    source = overdue_input(spark)
     work = tempfile.mkdtemp(prefix="overdue-")
     out = os.path.join(work, "out")
     query = OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"),
