@@ -27,9 +27,9 @@ class Training:
 
     sample: int = 16_000
     passes: int = 3
-    rate: float = 0.2
+    rate: float = 1.0
     smoothing: float = 1.0
-    l1: float = 1.0
+    l1: float = 8.0
     l2: float = 1.0
 
 
