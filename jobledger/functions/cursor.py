@@ -37,7 +37,7 @@ def encode_cursor(job_id: Column, created_millis: Column) -> Column:
 def decode_cursor(cursor: Column) -> Column:
     """``struct(id, millis)`` of a cursor, null when it is malformed."""
     text = F.decode(F.try_to_binary(cursor, F.lit("base64")), "UTF-8")
-    ok = text.rlike(r"^job:[0-9a-fA-F-]{36}:-?[0-9]+$")
+    ok = text.rlike(r"\Ajob:[0-9a-fA-F-]{36}:-?[0-9]+\z")
     parts = F.split(text, ":")
     return F.when(ok, F.struct(F.get(parts, 1).alias("id"),
                                F.get(parts, 2).cast("bigint").alias("millis")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def with_evaluated_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -17,3 +18,13 @@ def with_evaluated_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     single step; the row count is unchanged.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def one_json_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as a struct, or null unless it is exactly one standard JSON object.
+
+    ``from_json`` alone stops reading after the first object and accepts single quotes.
+    Inside a list, anything that follows the object breaks the list or adds an element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.trim(text).startswith("{") & (F.size(parsed) == 1), F.get(parsed, 0))

@@ -40,8 +40,7 @@ def parse(payload: Column) -> Column:
 
 def channels_is_list(parsed: Column) -> Column:
     """True when the payload carries a ``channels`` list (empty or not): an append."""
-    raw = F.ltrim(parsed.getField("channels"))
-    return F.coalesce(raw.startswith("["), F.lit(False))
+    return F.from_json(parsed.getField("channels"), "array<string>").isNotNull()
 
 
 def channels_count(parsed: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobledger.functions.exprs import with_evaluated_once
+from jobledger.functions.exprs import one_json_object, with_evaluated_once
 from jobledger.functions.ids import DEFAULT_BUCKET, canonical_uuid, is_uuid, manifest_uri, normalize_task_id
 from jobledger.functions.payloads import channels_is_list, parse
 from jobledger.functions.ranking import rank_within
@@ -41,6 +41,9 @@ TASK_EVENT_SCHEMA = T.StructType([T.StructField("detail", T.StructType([
 # ISO-8601 date-time with a required offset; seconds and fraction optional.
 ISO_OFFSET_TIME = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 
+# A number equal to zero, however it is written.
+ZERO = r"\A[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
+
 DECODED_COLUMNS = ("message_id", "received_at", "job_id", "state", "task_arn", "cluster_arn", "sent_at",
                    "manifest_uri", "error")
 RESOLVED_COLUMNS = ("message_id", "received_at", "job_id", "state", "sent_at", "organization_id", "user_id",
@@ -68,12 +71,12 @@ def decode_task_events(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     # Parse each body once; everything below only reads fields of the result.
     parsed = with_evaluated_once(raw.select("message_id", "received_at", "body"),
-                                 F.from_json(F.col("body"), TASK_EVENT_SCHEMA).getField("detail"), "_d")
+                                 one_json_object(F.col("body"), TASK_EVENT_SCHEMA).getField("detail"), "_d")
     d = F.col("_d")
     env = F.get(d.getField("overrides").getField("containerOverrides"), 0).getField("environment")
     first = F.get(d.getField("containers"), 0)
     status = first.getField("lastStatus")
-    exit_zero = F.coalesce(first.getField("exitCode").try_cast("double") == 0, F.lit(False))
+    exit_zero = F.coalesce(first.getField("exitCode").rlike(ZERO), F.lit(False))
     staged = parsed.select(
         "message_id", "received_at", *(["body"] if keep_body else []),
         d.getField("taskArn").alias("_task"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobledger.functions.exprs import one_json_object, with_evaluated_once
 from jobledger.functions.ids import manifest_address
 
 MANIFEST_SCHEMA = T.StructType([
@@ -23,8 +24,10 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def write_manifests(manifests: DataFrame, path: str) -> None:
-    """Store the ``manifest`` column as JSON lines under ``path`` (a new folder)."""
-    manifests.select(F.col("manifest").alias("value")).write.mode("errorifexists").text(path)
+    """Store the ``manifest`` column as JSON lines, one each, under ``path`` (a new folder)."""
+    # Inside JSON strings line breaks are escaped, so the raw ones only lay the text out.
+    line = F.regexp_replace("manifest", r"[\r\n]+", " ")
+    manifests.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
@@ -34,9 +37,9 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     ``type`` and ``content``; otherwise every column but ``error`` is null.
     """
     lines = spark.read.text(path)
-    m = F.from_json(F.col("value"), MANIFEST_SCHEMA)
-    parsed = lines.select(m.alias("m"), F.ltrim(F.col("value")).startswith("{").alias("_obj"))
-    ok = (F.col("_obj") & F.col("m.type").isNotNull() & F.col("m.importId").isNotNull()
+    m = one_json_object(F.col("value"), MANIFEST_SCHEMA)
+    parsed = with_evaluated_once(lines, m, "m")
+    ok = (F.col("m.type").isNotNull() & F.col("m.importId").isNotNull()
           & F.col("m.organizationId").isNotNull() & F.col("m.content").isNotNull()
           & F.ltrim(F.col("m.content")).startswith("{"))
     return parsed.select(

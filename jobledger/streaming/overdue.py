@@ -1,33 +1,28 @@
 """Event-time timers that flag jobs left RUNNING or UPLOADING too long.
 
-The batch checks compare against a fixed ``as_of``; the stream instead keeps per job
-its current state (latest by event time), its latest submission and its count of
-UPLOADING rows, and arms a timer at the moment the job would become overdue:
-
-* RUNNING: ``stale_hours`` after its submission (the latest SUBMITTED event, or the
-  RUNNING event itself when no submission was seen);
-* UPLOADING: ``stuck_minutes`` after the UPLOADING event, unless the job has already
-  used up ``max_retries`` uploads.
-
-The timer fires when the watermark passes it; if the job has moved on by then,
-nothing is emitted.  Each overdue episode is emitted once.  A job whose latest state
-is final (completed or cancelled) is dropped from the state store once the watermark
-passes that state, so the state holds jobs in flight rather than every job ever
-seen; rows of a dropped job that arrive behind the watermark are ignored, since they
-could not replace its final state.  For jobs still held, late rows are applied.
+A job becomes overdue
+
+* RUNNING: ``stale_hours`` after its latest submission (or after the RUNNING event when no
+  submission was seen);
+* UPLOADING: ``stuck_minutes`` after the UPLOADING event, unless the job has already used up
+  ``max_retries`` uploads.
+
+Spark keeps each job's latest state, latest submission and number of uploads, whatever order
+the rows arrive in; no row is too late.  After each micro-batch the jobs in flight are
+compared with the stream's clock, the newest event time seen less ``lateness``.  A job still
+waiting past its time is emitted, once per overdue episode.  The jobs in flight are written
+anew with each batch, so a batch reads one small table and never earlier output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from jobledger.session import cut_lineage
 from jobledger.sources.ledger import SCHEMAS
-from jobledger.streaming.sinks import read_batches, run_to_end, stream_source, write_batch
+from jobledger.streaming.sinks import batch_path, path_exists, read_batches, run_to_end, stream_source, write_batch
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()),
@@ -35,131 +30,62 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("since", T.TimestampType()),
     T.StructField("overdue_at", T.TimestampType()),
 ])
+#: Jobs in flight; the row without a job carries the newest event time in ``since``.
+WAITING_SCHEMA = T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("emitted", T.BooleanType())])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("sent_us", T.LongType()),
-    T.StructField("created_us", T.LongType()),
-    T.StructField("row_id", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("submitted_us", T.LongType()),
-    T.StructField("uploads", T.LongType()),
-    T.StructField("emitted_sent_us", T.LongType()),
-])
 
+def latest_per_job(states: DataFrame) -> DataFrame:
+    """Per job: its latest state row, latest submission and number of uploads."""
+    return states.groupBy("job_id").agg(
+        F.max(F.struct("sent_at", "created_at", "id", "state")).alias("last"),
+        F.max(F.when(F.col("state") == "SUBMITTED", F.col("sent_at"))).alias("submitted"),
+        F.count(F.when(F.col("state") == "UPLOADING", 1)).alias("uploads"))
 
-def _us(ts: pd.Series):
-    """Microseconds since the epoch of a pandas timestamp column, as a numpy array."""
-    values = ts.values
-    if values.dtype.kind != "M":
-        values = pd.to_datetime(ts, utc=True).values
-    return values.astype("datetime64[us]").astype("int64")
-
-
-# States after which a job's entry may be dropped once the watermark has passed it.
-FINAL_STATES = ("NOT_PROCESSING", "SUCCEEDED", "FAILED", "LOST", "CANCELLED")
-
-
-def overdue_timer(stale_hours: float = 12, stuck_minutes: float = 30, max_retries: int = 10,
-                  evict_settled: bool = True):
-    """The per-job state function for ``applyInPandasWithState``.
-
-    With ``evict_settled`` a job whose latest state is final leaves the state store
-    once the watermark passes it (one more callback per settled job, state bounded by
-    the jobs in flight); without it every job seen is kept.
-    """
-    stale_us = int(stale_hours * 3600 * 1_000_000)
-    stuck_us = int(stuck_minutes * 60 * 1_000_000)
-
-    def deadline(st: dict) -> int | None:
-        if st["state"] == "RUNNING":
-            start = st["submitted_us"] if st["submitted_us"] is not None else st["sent_us"]
-            return start + stale_us
-        if st["state"] == "UPLOADING" and st["uploads"] <= max_retries:
-            return st["sent_us"] + stuck_us
-        return None
-
-    def emit(job_id: str, st: dict, due: int) -> pd.DataFrame:
-        since = st["submitted_us"] if st["state"] == "RUNNING" and st["submitted_us"] is not None else st["sent_us"]
-        return pd.DataFrame({"job_id": [job_id], "state": [st["state"]],
-                             "since": [pd.Timestamp(since, unit="us", tz="UTC")],
-                             "overdue_at": [pd.Timestamp(due, unit="us", tz="UTC")]})
-
-    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        job_id = key[0]
-        names = [f.name for f in STATE_SCHEMA.fields]
-        known = state.exists
-        st = dict(zip(names, state.get)) if known else {
-            "sent_us": None, "created_us": None, "row_id": None, "state": None, "submitted_us": None,
-            "uploads": 0, "emitted_sent_us": None}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            due = deadline(st)
-            if due is not None and st["emitted_sent_us"] != st["sent_us"]:
-                st["emitted_sent_us"] = st["sent_us"]
-                state.update(tuple(st[n] for n in names))
-                yield emit(job_id, st, due)
-            elif st["state"] in FINAL_STATES:
-                # Settled and older than the watermark: nothing later can change it.
-                state.remove()
-            return
-        for pdf in frames:
-            sent = _us(pdf["sent_at"])
-            created = _us(pdf["created_at"])
-            for s, c, rid, name in zip(sent.tolist(), created.tolist(), pdf["id"].tolist(), pdf["state"].tolist()):
-                if not known and s < watermark_us:
-                    # A job settled and evicted earlier: rows behind the watermark cannot
-                    # replace its final state, so they are not kept.
-                    continue
-                if name == "SUBMITTED":
-                    st["submitted_us"] = s if st["submitted_us"] is None else max(st["submitted_us"], s)
-                if name == "UPLOADING":
-                    st["uploads"] += 1
-                if st["sent_us"] is None or (s, c, rid) > (st["sent_us"], st["created_us"], st["row_id"]):
-                    st["sent_us"], st["created_us"], st["row_id"], st["state"] = s, c, rid, name
-        if st["sent_us"] is None:
-            return
-        due = deadline(st)
-        if due is not None and st["emitted_sent_us"] != st["sent_us"]:
-            if due <= watermark_us:
-                st["emitted_sent_us"] = st["sent_us"]
-                state.update(tuple(st[n] for n in names))
-                yield emit(job_id, st, due)
-                return
-            state.update(tuple(st[n] for n in names))
-            state.setTimeoutTimestamp(due // 1000 + 1)
-            return
-        if evict_settled and st["state"] in FINAL_STATES and due is None:
-            if st["sent_us"] < watermark_us:
-                if known:
-                    state.remove()
-                return
-            state.update(tuple(st[n] for n in names))
-            state.setTimeoutTimestamp(st["sent_us"] // 1000 + 1)
-            return
-        state.update(tuple(st[n] for n in names))
-
-    return step
-
-
-def overdue_jobs(states: DataFrame, lateness: str = "1 hour", stale_hours: float = 12,
-                 stuck_minutes: float = 30, max_retries: int = 10, evict_settled: bool = True) -> DataFrame:
-    """Streaming operator: one row per job and overdue episode."""
-    step = overdue_timer(stale_hours, stuck_minutes, max_retries, evict_settled)
-    return (states.withWatermark("sent_at", lateness).groupBy("job_id")
-            .applyInPandasWithState(step, OUTPUT_SCHEMA,
-                                    STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+
+def with_deadline(jobs: DataFrame, stale_hours: float = 12, stuck_minutes: float = 30,
+                  max_retries: int = 10) -> DataFrame:
+    """When each job of ``latest_per_job`` is overdue; null if it is not waiting for anything."""
+    running, sent = F.col("last.state") == "RUNNING", F.col("last.sent_at")
+    since = F.when(running, F.coalesce("submitted", sent)).otherwise(sent)
+    seconds = F.when(running, stale_hours * 3600).when(
+        (F.col("last.state") == "UPLOADING") & (F.col("uploads") <= max_retries), stuck_minutes * 60)
+    overdue_at = since + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return jobs.select("job_id", F.col("last.state").alias("state"), since.alias("since"), overdue_at.alias("overdue_at"))
 
 
 def stream_overdue(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "1 hour",
                    max_files: int | None = None, **thresholds):
+    """Run the timers over everything available; ``read_overdue`` gives the emitted rows."""
     states = stream_source(spark, source, SCHEMAS["job_state"], max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, "overdue", batch_id)
-
-    writer = overdue_jobs(states, lateness, **thresholds).writeStream.outputMode("append").foreachBatch(sink)
+        session = batch.sparkSession
+        changed = cut_lineage(batch)
+        before = session.createDataFrame([], WAITING_SCHEMA)
+        if path_exists(session, batch_path(out, "waiting", batch_id - 1)):
+            before = session.read.schema(WAITING_SCHEMA).parquet(batch_path(out, "waiting", batch_id - 1))
+        newest = changed.select(F.col("last.sent_at").alias("t")).union(
+            before.where("job_id is null").select("since")).agg(F.max(F.unix_micros("t")).alias("t")).first()["t"]
+        clock = F.timestamp_micros(F.lit(newest).cast("bigint"))
+        # A changed job keeps its mark only while it is in the same episode.
+        old = before.where("job_id is not null")
+        marks = old.where("emitted").select("job_id", "state", "since", "emitted")
+        now = with_deadline(changed, **thresholds).where("overdue_at is not null").join(
+            marks, ["job_id", "state", "since"], "left").select(*OUTPUT_SCHEMA.fieldNames(), F.coalesce("emitted", F.lit(False)).alias("emitted"))
+        waiting = old.join(changed, "job_id", "left_anti").unionByName(now)
+        due = F.col("overdue_at") <= clock - F.expr(f"interval {lateness}")
+        checked = cut_lineage(waiting.withColumn("due", F.coalesce(due, F.lit(False))))
+        write_batch(checked.where("due and not emitted").select(*OUTPUT_SCHEMA.fieldNames()), out, "overdue", batch_id)
+        mark = session.range(1).select(
+            F.lit(None).cast("string").alias("job_id"), F.lit(None).cast("string").alias("state"),
+            clock.alias("since"), F.lit(None).cast("timestamp").alias("overdue_at"), F.lit(False).alias("emitted"))
+        write_batch(checked.withColumn("emitted", F.col("emitted") | F.col("due"))
+                    .select(*WAITING_SCHEMA.fieldNames()).unionByName(mark), out, "waiting", batch_id)
+
+    writer = latest_per_job(states).writeStream.outputMode("update").foreachBatch(sink)
     return run_to_end(writer, checkpoint, spark)
 
 
 def read_overdue(spark: SparkSession, out: str) -> DataFrame:
+    """Every overdue episode emitted so far."""
     return read_batches(spark, out, "overdue", OUTPUT_SCHEMA).drop("batch_id")

@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobledger.sources.ledger import SCHEMAS
@@ -81,24 +82,33 @@ def overdue_input(spark):
     return source
 
 
-def test_overdue_timers_can_keep_every_job(spark):
-    source = overdue_input(spark)
-    work = tempfile.mkdtemp(prefix="overdue-keep-")
-    out = os.path.join(work, "out")
-    query = OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"),
-                              lateness="10 minutes", max_files=1, evict_settled=False)
-    assert {r.job_id for r in OV.read_overdue(spark, out).collect()} == {jid(1), jid(3)}
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+def run_overdue(spark, source, **options):
+    work = tempfile.mkdtemp(prefix="overdue-")
+    out = "file://" + os.path.join(work, "out")
+    OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"), lateness="10 minutes", **options)
+    return sorted((r.job_id, r.state) for r in OV.read_overdue(spark, out).collect())
 
 
-def test_overdue_timers(spark):
-    source = overdue_input(spark)
-    work = tempfile.mkdtemp(prefix="overdue-")
-    out = os.path.join(work, "out")
-    query = OV.stream_overdue(spark, os.path.join(source, "*"), out, os.path.join(work, "ck"),
-                              lateness="10 minutes", max_files=1)
-    flagged = {r.job_id: r.state for r in OV.read_overdue(spark, out).collect()}
-    assert flagged == {jid(1): "RUNNING", jid(3): "UPLOADING"}
-    # Settled jobs 2 and 4 were dropped from the state once the watermark passed them.
-    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert held < 5
+@pytest.mark.parametrize("max_files", [1, None])
+def test_overdue_timers(spark, max_files):
+    found = run_overdue(spark, overdue_input(spark), max_files=max_files)
+    assert found == [(jid(1), "RUNNING"), (jid(3), "UPLOADING")]
+
+
+@pytest.mark.parametrize("max_files", [1, None])
+def test_overdue_timers_flag_jobs_first_seen_late(spark, max_files):
+    """The log's newest rows come first; job 3 appears only after the clock has passed its time."""
+    source = tempfile.mkdtemp(prefix="states-")
+    parts = [[state(5, "AVAILABLE", 14 * 60)], [state(1, "SUBMITTED", 0), state(1, "RUNNING", 1)],
+             [state(3, "UPLOADING", 0)], [state(1, "SUCCEEDED", 15 * 60), state(3, "SUBMITTED", -5)]]
+    for name, rows in zip("abcd", parts):
+        spark.createDataFrame(rows, SCHEMAS["job_state"]).coalesce(1).write.parquet(os.path.join(source, name))
+    found = run_overdue(spark, source, max_files=max_files)
+    assert (jid(3), "UPLOADING") in found and len(found) == len(set(found))
+    # Read at once, job 1 has long ended; read file by file, it was overdue for a while.
+    assert found == [(jid(1), "RUNNING")] * (max_files == 1) + [(jid(3), "UPLOADING")]
+
+
+def test_batches_of_a_missing_table_read_as_empty(spark):
+    folder = "file://" + tempfile.mkdtemp(prefix="streams-")
+    assert OV.read_overdue(spark, folder).isEmpty()
