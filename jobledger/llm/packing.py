@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.llm.storage import keep, small_batches
-from jobledger.llm.tokens import Encoder
+from jobledger.llm.tokens import encoder
 
 
 def _exact_fit(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
@@ -138,10 +138,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
                         ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
                 ids += end
                 edges = [0, *range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.llm.storage import keep, locate, new_file, small_batches
-from jobledger.llm.tokens import Encoder
+from jobledger.llm.tokens import encoder
 
 BATCH = 256
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
@@ -106,10 +106,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     small_batches(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, writer, index = Encoder(tokenizer), TaskContext.get().partitionId(), None, []
-        wide = max(encoder.tokenizer.get_vocab_size(), end_id + 1) > 1 << 16
+        part, writer, index = TaskContext.get().partitionId(), None, []
+        wide = max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) > 1 << 16
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
                 if writer is None:
                     path = new_file(folder, part, ".arrow")
                     writer = SequenceWriter(path, length, wide)

@@ -1,4 +1,4 @@
-"""Exact token ids of whole texts, encoding each distinct word about once per task.
+"""Exact token ids of whole texts, encoding each distinct word about once per worker process.
 
 Byte-pair tokenizers first cut a text into pieces that never reach from a visible
 character into the white space after it.  A text's ids are therefore the ids of its words
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -68,3 +69,9 @@ def _words(text: str) -> list[str]:
     if any(c in text for c in _UNUSUAL):
         return _WORD.findall(text)
     return text.replace("\n", " \n").replace(" ", "\0 ").replace("\0 \n", "\0\n").split("\0")
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """This process's encoder, which the tasks that it runs one after the other share."""
+    return Encoder(path)
