@@ -136,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, samples
             if sink is None and records:
                 path = new_file(folder, TaskContext.get().partitionId(), ".warc.zst")
                 system, name = locate(path)
-                sink = system.open_output_stream(name)
+                sink = system.open_output_stream(name, compression=None)
                 dictionary = _dictionary([r[:_CHUNK] for r in records[:samples]])
                 raw = dictionary.as_bytes()
                 sink.write(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
@@ -174,7 +174,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 system, name = locate(path)
                 rows: list[dict] = []
-                with system.open_input_stream(name) as source:
+                with system.open_input_stream(name, compression=None) as source:
                     try:
                         for record in read_frames(source):
                             rows.append(parsed(record))
