@@ -71,12 +71,15 @@ def test_manifests_over_several_lines_survive_storage(spark):
 
 
 def test_reports_in_mixed_case_write_one_state(spark):
-    ledger = {"jobs": spark.createDataFrame([job(10, payload_id=1)], SCHEMAS["jobs"]),
-              "job_state": spark.createDataFrame([state(10, "UPLOADING", 0)], SCHEMAS["job_state"]),
+    name = "abcdef00-0000-0000-0000-000000000001"
+    row = list(state(10, "UPLOADING", 0))
+    row[1] = name
+    ledger = {"jobs": spark.createDataFrame([(name, *job(10, payload_id=1)[1:])], SCHEMAS["jobs"]),
+              "job_state": spark.createDataFrame([tuple(row)], SCHEMAS["job_state"]),
               "payloads": spark.createDataFrame([payload(1, kind="upload")], SCHEMAS["payloads"])}
-    reports = [(2, jid(10).upper() if jid(10) != jid(10).upper() else jid(10) + " ", False), (1, jid(10), True)]
+    reports = [(2, name.upper(), False), (1, name, True)]
     found = UP.complete_uploads(ledger, spark.createDataFrame(reports, SCHEMAS["upload_results"]), "2024-03-09 00:00:00")
-    assert found["report"].count() == 2
+    assert [r.outcome for r in found["report"].collect()] == ["completed"] * 2
     assert [r.state for r in found["new_states"].collect()] == ["NOT_PROCESSING"]
 
 
