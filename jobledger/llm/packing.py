@@ -20,9 +20,9 @@ from jobledger.llm.storage import keep, small_batches
 from jobledger.llm.tokens import encoder
 
 
-def _exact_fit(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One to three available lengths that add up to ``gap``, long ones first."""
-    if left[gap]:
+def _exact_fit(left: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
+    """One to ``most`` (at most three) available lengths that add up to ``gap``, long ones first."""
+    if most and left[gap]:
         return (gap,)
 
     def pair(total: int) -> tuple[int, int] | None:
@@ -30,9 +30,9 @@ def _exact_fit(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
         fits = np.flatnonzero((left[low] > 0) & (left[total - low] > (low * 2 == total)))
         return (total - int(low[fits[0]]), int(low[fits[0]])) if len(fits) else None
 
-    if found := pair(gap):
+    if most > 1 and (found := pair(gap)):
         return found
-    for longest in range(gap - 2, (gap - 1) // 3, -1):
+    for longest in range(gap - 2, (gap - 1) // 3, -1) if most > 2 else ():
         if left[longest]:
             left[longest] -= 1
             found = pair(gap - longest)
@@ -43,7 +43,16 @@ def _exact_fit(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (lengths in order, how many such sequences); uses every piece once."""
+    """Sequences as (lengths in order, how many such sequences); uses every piece once.
+
+    Triples that fit exactly can use up the short pieces that long ones need later, so the
+    shortest of the plans with up to three, two, one and no piece per exact gap is taken.
+    """
+    plans = [_plan(counts, capacity, most) for most in (3, 2, 1, 0)]
+    return min(plans, key=lambda sequences: sum(times for _, times in sequences))
+
+
+def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
@@ -55,7 +64,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
     for length in range(capacity - 1, 0, -1):
         while left[length]:
             left[length] -= 1
-            found = _exact_fit(left, capacity - length)
+            found = _exact_fit(left, capacity - length, most)
             left[length] += 1
             if not found:
                 break

@@ -169,9 +169,16 @@ def test_packing_plan_uses_all_pieces():
         for n in lengths:
             used[n] += times
     assert used == counts
-    # No two pieces over half the length share a sequence.
-    least = max(sum(n * c for n, c in counts.items()) / 100, sum(c for n, c in counts.items() if n > 50))
-    assert sum(t for _, t in sequences) <= least * 1.01 + 1
+    assert sum(t for _, t in sequences) <= 1.01 * max(fewest(counts, 100, k) for k in range(51)) + 1
+
+
+def fewest(counts, capacity, k):
+    """A lower bound: pieces over half the capacity never share, and those under k are left out."""
+    large = {n: c for n, c in counts.items() if n > capacity - k}
+    middle = {n: c for n, c in counts.items() if capacity / 2 < n <= capacity - k}
+    small = sum(n * c for n, c in counts.items() if k <= n <= capacity / 2)
+    room = sum((capacity - n) * c for n, c in middle.items())
+    return sum(large.values()) + sum(middle.values()) + max(0, -(-(small - room) // capacity))
 
 
 def test_word_hashes_follow_the_words():
