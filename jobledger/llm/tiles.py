@@ -63,7 +63,9 @@ def _summary(ids: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> pd.Dat
         for at in range(0, len(rows), 256):
             part = rows[at:at + 256]
             root[part] = np.minimum(root[part], np.where(matrix[part], root, _NONE).min(1))
-    return pd.DataFrame({"id": ids[rows], "n_links": (matrix[rows] * weights).sum(1), "root": root[rows]})
+    counts = [(matrix[rows[at:at + 256]] * weights).sum(1) for at in range(0, len(rows), 256)]
+    counts = np.concatenate(counts) if counts else np.empty(0, np.int64)
+    return pd.DataFrame({"id": ids[rows], "n_links": counts, "root": root[rows]})
 
 
 def link_summary(links: DataFrame, job: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobledger.llm.storage import keep
 from jobledger.llm.tiles import link_groups, link_summary
 
-BLOCKS, TILE = 4, 1024
+BLOCKS, TILE, STRIP = 4, 4096, 512
 
 
 @lru_cache(maxsize=4)
@@ -49,7 +49,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
     ids.  Other columns are ignored.
     """
     limit = 2 - 2 * threshold
-    given = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    given = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast(kind).alias("v"))
     sound = given.where("id is not null and size(v) > 0 and exists(v, x -> x <> 0) and "
                         "forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     # Equal vectors go on as one, which stands for all of them.
@@ -75,10 +76,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
         budgets = limit * np.diff(edges) / dims + 1e-9
         a, b = edges[block], edges[block + 1]
         p, q = one[:, a:b].astype(np.float32), two[:, a:b].astype(np.float32)
-        apart = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * (p @ q.T)
-        rows, columns = np.nonzero(apart <= budgets[block] + 1e-5)
+        lengths, hits = (q * q).sum(1), []
+        for top in range(0, len(p), STRIP):
+            part = p[top:top + STRIP]
+            apart = (part * part).sum(1)[:, None] + lengths - 2 * (part @ q.T)
+            row, column = np.nonzero(apart <= budgets[block] + 1e-5)
+            hits.append((row + top, column))
+        rows, columns = (np.concatenate(x) for x in zip(*hits))
         width = np.sqrt(limit * (b - a) / dims) * (1 + 1e-9) + 1e-9
-        near = np.zeros(apart.shape, bool)
+        near = np.zeros((len(p), len(q)), bool)
         raw = [np.stack(side["v"]).astype(np.float64) for side in (left, right)]
         raw = [v / np.abs(v).max(1, keepdims=True) for v in raw]
         norms = [np.linalg.norm(v, axis=1) for v in raw]
