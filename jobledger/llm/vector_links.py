@@ -76,12 +76,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
         budgets = limit * np.diff(edges) / dims + 1e-9
         a, b = edges[block], edges[block + 1]
         p, q = one[:, a:b].astype(np.float32), two[:, a:b].astype(np.float32)
-        lengths, hits = (q * q).sum(1), []
+        # |p - q|^2 <= budget, with the lengths of q as one more column of the product.
+        p_more = np.column_stack([p, np.ones(len(p), np.float32)])
+        q_more = np.column_stack([q, -(q * q).sum(1) / 2])
+        least = ((p * p).sum(1) - np.float32(budgets[block] + 1e-5)) / 2
+        hits = []
         for top in range(0, len(p), STRIP):
-            part = p[top:top + STRIP]
-            apart = (part * part).sum(1)[:, None] + lengths - 2 * (part @ q.T)
-            row, column = np.nonzero(apart <= budgets[block] + 1e-5)
-            hits.append((row + top, column))
+            first = top if left is right else 0  # one list against itself: half of it is enough
+            close = p_more[top:top + STRIP] @ q_more[first:].T >= least[top:top + STRIP, None]
+            row, column = np.nonzero(close)
+            hits.append((row + top, column + first))
         rows, columns = (np.concatenate(x) for x in zip(*hits))
         width = np.sqrt(limit * (b - a) / dims) * (1 + 1e-9) + 1e-9
         near = np.zeros((len(p), len(q)), bool)
@@ -97,6 +101,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
                 ok &= np.minimum(np.floor(one[i, axis] / width), np.floor(two[j, axis] / width)) == at_cell
             cosine = np.einsum("ij,ij->i", raw[0][i], raw[1][j]) / (norms[0][i] * norms[1][j])
             near[i, j] = ok & (cosine >= threshold)
+        if left is right:
+            near |= near.T
         return near
 
     found = link_summary(link_groups(members, equal, ["dims", "block", "x", "y"], TILE, linked), "near-vectors")
