@@ -41,31 +41,34 @@ def link_groups(members: DataFrame, payload: DataFrame, keys: list[str], size: i
         if key[-2] == key[-1]:
             matrix = linked(key[:-2], rows, rows)
             np.fill_diagonal(matrix, False)
-            return _summary(rows["id"].to_numpy(), rows["weight"].to_numpy(), matrix)
+            at = np.flatnonzero(matrix.any(1))
+            return _summary(rows.iloc[at], matrix[np.ix_(at, at)])
         first = (rows["_part"] == key[-2]).to_numpy()
         left, right = rows[first].reset_index(drop=True), rows[~first].reset_index(drop=True)
-        whole = np.zeros((len(rows),) * 2, bool)
-        if len(left) and len(right):
-            n, matrix = len(left), linked(key[:-2], left, right)
-            whole[:n, n:], whole[n:, :n] = matrix, matrix.T
-        both = pd.concat([left, right])
-        return _summary(both["id"].to_numpy(), both["weight"].to_numpy(), whole)
+        if not len(left) or not len(right):
+            return _summary(rows[:0], np.zeros((0, 0), bool))
+        matrix = linked(key[:-2], left, right)
+        above, beside = np.flatnonzero(matrix.any(1)), np.flatnonzero(matrix.any(0))
+        matrix, n = matrix[np.ix_(above, beside)], len(above)
+        whole = np.zeros((n + len(beside),) * 2, bool)
+        whole[:n, n:], whole[n:, :n] = matrix, matrix.T
+        return _summary(pd.concat([left.iloc[above], right.iloc[beside]]), whole)
 
     return dealt.groupBy(*keys, "_row", "_column").applyInPandas(compare, LINKS)
 
 
-def _summary(ids: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
-    """Weighted links of each linked row and the smallest id it is connected with."""
-    rows = np.flatnonzero(matrix.any(1))
-    root, before = ids.copy(), None
-    while len(rows) and (before is None or (root != before).any()):
+def _summary(rows: pd.DataFrame, matrix: np.ndarray) -> pd.DataFrame:
+    """Weighted links of each row, all of them linked, and the smallest id it is connected with."""
+    ids, weights = rows["id"].to_numpy(), rows["weight"].to_numpy()
+    root, counts, before = ids.copy(), np.zeros(len(ids), np.int64), None
+    for at in range(0, len(ids), 256):
+        counts[at:at + 256] = (matrix[at:at + 256] * weights).sum(1)
+    while before is None or (root != before).any():
         before = root.copy()
-        for at in range(0, len(rows), 256):
-            part = rows[at:at + 256]
-            root[part] = np.minimum(root[part], np.where(matrix[part], root, _NONE).min(1))
-    counts = [(matrix[rows[at:at + 256]] * weights).sum(1) for at in range(0, len(rows), 256)]
-    counts = np.concatenate(counts) if counts else np.empty(0, np.int64)
-    return pd.DataFrame({"id": ids[rows], "n_links": counts, "root": root[rows]})
+        for at in range(0, len(ids), 256):
+            part = slice(at, at + 256)
+            root[part] = np.minimum(root[part], np.where(matrix[part], root, _NONE).min(1, initial=_NONE))
+    return pd.DataFrame({"id": ids, "n_links": counts, "root": root})
 
 
 def link_summary(links: DataFrame, job: str) -> DataFrame:

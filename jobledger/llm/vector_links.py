@@ -84,7 +84,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
         for top in range(0, len(p), STRIP):
             first = top if left is right else 0  # one list against itself: half of it is enough
             close = p_more[top:top + STRIP] @ q_more[first:].T >= least[top:top + STRIP, None]
-            row, column = np.nonzero(close)
+            row, column = np.divmod(np.flatnonzero(close), close.shape[1])
             hits.append((row + top, column + first))
         rows, columns = (np.concatenate(x) for x in zip(*hits))
         width = np.sqrt(limit * (b - a) / dims) * (1 + 1e-9) + 1e-9
@@ -100,9 +100,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
             for axis, at_cell in zip((a, min(a + 1, b - 1)), cell):
                 ok &= np.minimum(np.floor(one[i, axis] / width), np.floor(two[j, axis] / width)) == at_cell
             cosine = np.einsum("ij,ij->i", raw[0][i], raw[1][j]) / (norms[0][i] * norms[1][j])
-            near[i, j] = ok & (cosine >= threshold)
-        if left is right:
-            near |= near.T
+            ok &= cosine >= threshold
+            near[i[ok], j[ok]] = True
+            if left is right:
+                near[j[ok], i[ok]] = True
         return near
 
     found = link_summary(link_groups(members, equal, ["dims", "block", "x", "y"], TILE, linked), "near-vectors")
