@@ -151,16 +151,6 @@ def classify_task_events(raw: DataFrame, jobs: DataFrame, bucket: str = DEFAULT_
     )
 
 
-def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route rows with an ``error`` to a side output so the rest continue: ``(good, bad)``.
-
-    The input is persisted so that both outputs come from one evaluation; the
-    caller unpersists it once both are written.
-    """
-    kept = df.persist()
-    return kept.where(F.col("error").isNull()), kept.where(F.col("error").isNotNull())
-
-
 def resolve_events(classified: DataFrame) -> DataFrame:
     """Decoded events matched to the ledger; unknown jobs keep an ``error``."""
     return classified.where(F.col("stage") != "decode").select(*RESOLVED_COLUMNS)
@@ -179,11 +169,12 @@ def event_rejects(classified: DataFrame) -> DataFrame:
 def resolve_payloads(accepted: DataFrame, payloads: DataFrame) -> DataFrame:
     """Accepted events with their payload, matched by payload id only.
 
-    A payload id that matches no payload is an error; no other source is tried.
+    A payload id that matches no payload is an error; no other source is tried.  Only the
+    payloads of these events are parsed.
     """
-    p = with_evaluated_once(payloads.select(F.col("id").alias("_pid"), "kind", "payload", "package_id"),
-                            parse(F.col("payload")), "_j")
-    out = accepted.join(p, accepted["payload_id"] == p["_pid"], "left")
+    p = payloads.select(F.col("id").alias("_pid"), "kind", "payload", "package_id")
+    out = with_evaluated_once(accepted.join(p, accepted["payload_id"] == p["_pid"], "left"),
+                              parse(F.col("payload")), "_j")
     missing = F.col("payload_id").isNotNull() & F.col("_pid").isNull()
     return out.select(
         "message_id", "received_at", "job_id", "state", "sent_at", "organization_id", "payload_id",

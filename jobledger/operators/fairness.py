@@ -8,46 +8,31 @@ group that blocks itself.
 
 Per-organization counts are computed as grouped aggregations and joined back, never
 as windows over a whole organization, since one organization may hold a large share
-of all jobs.  The per-user and per-organization row numbers of the fair selection are
-bounded by the largest quota, which lets Spark cut every group to its top rows
-map-side before the shuffle.
+of all jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.ranking import rank_within
 from jobledger.functions.states import IN_MOTION, is_in
-from jobledger.functions.timeutil import NEVER_SUBMITTED, ts_lit
-from jobledger.operators.views import state_rollup
+from jobledger.operators.views import last_submitted, state_rollup, states_of
 from jobledger.session import cut_lineage
 
 
-def ledger_frame(jobs: DataFrame, states: DataFrame) -> DataFrame:
-    """Every job with its state rollup (null state columns when it has no state rows).
+def scheduling_pool(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Open jobs with state rows, a payload, a user and a quota row for the organization.
 
-    ``submission`` is the job's latest SUBMITTED event, else its stored
-    ``submitted_at``, else 1900-01-01.
+    The state log is cut to the open jobs before it is aggregated.
     """
-    roll = state_rollup(states, submitted=True)
-    j = jobs.select("id", "payload_id", "organization_id", "user_id", "completed", "submitted_at")
-    return (j.join(roll, j["id"] == roll["job_id"], "left")
-            .select("id", "payload_id", "organization_id", "user_id", "completed", "state", "state_sent_at",
-                    F.coalesce("submitted_event", "submitted_at", ts_lit(NEVER_SUBMITTED)).alias("submission")))
-
-
-def user_last_submitted(frame: DataFrame) -> DataFrame:
-    """Latest submission per (organization, user) over all of their jobs."""
-    return (frame.where(F.col("user_id").isNotNull())
-            .groupBy("organization_id", "user_id").agg(F.max("submission").alias("last_submitted")))
-
-
-def scheduling_pool(frame: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Open jobs with state rows, a payload, a user and a quota row for the organization."""
+    open_jobs = jobs.where(~F.col("completed") & F.col("user_id").isNotNull()).select(
+        "id", "payload_id", "organization_id", "user_id")
+    roll = state_rollup(states_of(states, open_jobs)).select("job_id", "state", "state_sent_at")
     p = payloads.select(F.col("id").alias("pid"), "package_id")
     q = quotas.select("organization_id", "slots_allowed")
-    return (frame.where(F.col("state").isNotNull() & ~F.col("completed") & F.col("user_id").isNotNull())
+    return (open_jobs.join(roll, open_jobs["id"] == roll["job_id"], "inner")
             .join(p, F.col("payload_id") == p["pid"], "inner")
             .join(q, "organization_id", "inner")
             .select("id", "organization_id", "user_id", "package_id", "state", "state_sent_at", "slots_allowed"))
@@ -69,14 +54,15 @@ def eligible_from_pool(pool: DataFrame, last_sub: DataFrame) -> DataFrame:
 
 
 def scheduling_inputs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame):
-    """The pool and per-user last submissions, from one pass over the state log.
+    """The pool, and the last submission of each user with a waiting job.
 
-    Both derive from the job/state frame, which several branches read (the pool,
-    its in-motion counts and busy packages, the submissions); it is checkpointed
-    once so that the state log is aggregated once instead of once per branch.
+    The pool is read by several branches (counts in motion, busy packages, waiting jobs), so
+    it is checkpointed; it grows with the open jobs, not with the ledger.
     """
-    frame = cut_lineage(ledger_frame(jobs, states))
-    return scheduling_pool(frame, payloads, quotas), user_last_submitted(frame)
+    pool = cut_lineage(scheduling_pool(jobs, states, payloads, quotas))
+    waiting = pool.where(F.col("state") == "AVAILABLE").select("organization_id", "user_id").distinct()
+    theirs = jobs.join(waiting, ["organization_id", "user_id"], "left_semi")
+    return pool, last_submitted(theirs, states, by_user=True)
 
 
 def eligible_jobs(jobs: DataFrame, states: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -91,7 +77,7 @@ def max_free_slots(quotas: DataFrame) -> int:
     return max(int(row["m"] or 0), 0)
 
 
-def fair_share(eligible: DataFrame, slot_bound: int) -> DataFrame:
+def fair_share(eligible: DataFrame) -> DataFrame:
     """Select in one pass the waiting jobs that fit, users taking turns.
 
     1. keep the first row per (organization, package) by (last_submitted, sent_at, id);
@@ -99,20 +85,17 @@ def fair_share(eligible: DataFrame, slot_bound: int) -> DataFrame:
     3. ``slot`` numbers each organization's rows by (turn, last_submitted, sent_at, id);
     4. keep ``slot <= slots_allowed - in_motion``.
 
-    ``slot_bound`` is an upper bound of every organization's free slots (the largest
-    quota).  Since ``slot >= turn``, rows beyond it can never be selected, and a literal
-    bound lets Spark apply both row numbers as map-side group limits.
+    Both numbers come from global sorts, so neither a busy user nor an organization with a
+    large quota is sorted in one task.
     """
     first = eligible.groupBy("organization_id", "package_id").agg(
         F.min(F.struct("last_submitted", "sent_at", "id", "user_id", "in_motion", "slots_allowed")).alias("f"))
     first = first.select("organization_id", "package_id", "f.*")
     free = F.col("slots_allowed") - F.col("in_motion")
-    turn_w = Window.partitionBy("organization_id", "user_id").orderBy("sent_at", "id")
-    turns = (first.withColumn("turn", F.row_number().over(turn_w))
-             .where(F.col("turn") <= F.lit(slot_bound)).where(F.col("turn") <= free))
-    slot_w = Window.partitionBy("organization_id").orderBy("turn", "last_submitted", "sent_at", "id")
-    slots = (turns.withColumn("slot", F.row_number().over(slot_w))
-             .where(F.col("slot") <= F.lit(slot_bound)).where(F.col("slot") <= free))
+    turns = rank_within(first, ["organization_id", "user_id"], ["sent_at", "id", "package_id"], "turn").where(
+        F.col("turn") <= free)  # a slot number is never below the turn
+    slots = rank_within(turns, ["organization_id"], ["turn", "last_submitted", "sent_at", "id", "package_id"],
+                        "slot").where(F.col("slot") <= free)
     load = ((F.col("in_motion") + F.col("slot") - 1).cast("double") / F.col("slots_allowed").cast("double"))
     return slots.select("id", "organization_id", "user_id", "package_id", F.col("turn").cast("int").alias("turn"),
                         F.col("slot").cast("int").alias("slot"), "last_submitted", "sent_at", load.alias("load"))
@@ -135,7 +118,7 @@ def quota_utilization(jobs: DataFrame, states: DataFrame, payloads: DataFrame, q
     """Per organization with a quota: in motion, free slots, waiting, eligible and selected."""
     pool, last_sub = scheduling_inputs(jobs, states, payloads, quotas)
     eligible = eligible_from_pool(pool, last_sub)
-    selected = fair_share(eligible, max_free_slots(quotas))
+    selected = fair_share(eligible)
     counts = pool.groupBy("organization_id").agg(
         F.count_if(is_in(F.col("state"), IN_MOTION)).alias("in_motion"),
         F.count_if(F.col("state") == "AVAILABLE").alias("waiting"))

@@ -113,12 +113,12 @@ def launch_outcomes(attempts: DataFrame, max_attempts: int = 2) -> DataFrame:
         F.col("b.d.attempt").alias("attempt"))
 
 
-def record_launches(jobs: DataFrame, outcomes: DataFrame, as_of) -> dict[str, DataFrame]:
+def record_launches(jobs: DataFrame, states: DataFrame, outcomes: DataFrame, as_of) -> dict[str, DataFrame]:
     """Apply launch outcomes to the ledger's jobs.
 
     Returns ``jobs`` (one row per job with an outcome: new state, task id, completed
     flag and update time), ``new_states`` (one state row per outcome at the deciding
-    attempt's time) and ``ledger_jobs`` (the whole jobs table after the update).
+    attempt's time, unless the log ``states`` has it already) and ``ledger_jobs`` (the whole jobs table after the update).
     """
     j = jobs.select("id", "organization_id", "completed", "task_id")
     o = outcomes.select(F.col("job_id").alias("id"), F.col("state").alias("new_state"),
@@ -132,6 +132,8 @@ def record_launches(jobs: DataFrame, outcomes: DataFrame, as_of) -> dict[str, Da
     new_states = changed.select(derived_uuid(F.col("id"), F.col("new_state"), F.col("sent_at")).alias("id"),
                                 F.col("id").alias("job_id"), F.col("new_state").alias("state"), "sent_at",
                                 ts_lit(as_of).alias("created_at"))
+    new_states = new_states.join(states.select("job_id", "state", "sent_at"), ["job_id", "state", "sent_at"],
+                                 "left_anti").select("id", "job_id", "state", "sent_at", "created_at")
     upd = changed.select(F.col("id").alias("_id"), F.col("task_id").alias("_task"),
                          F.col("completed").alias("_completed"), F.col("updated_at").alias("_updated"))
     ledger_jobs = jobs.join(upd, jobs["id"] == upd["_id"], "left").select(

@@ -52,18 +52,13 @@ def current_state(states: DataFrame) -> DataFrame:
         F.col("state_created_at").alias("created_at"), "state_id")
 
 
-def states_of(states: DataFrame, jobs: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def states_of(states: DataFrame, jobs: DataFrame) -> DataFrame:
     """The state rows of the given jobs only (a semi-join on job id).
 
     Used when ``jobs`` is a small selection (one organization, one package, one
-    micro-batch): the log is cut down before it is aggregated or joined.  With
-    ``broadcast_limit`` the distinct ids are counted first and, when there are at
-    most that many, broadcast, so the log is filtered where it is read instead of
-    being shuffled; above the limit the semi-join shuffles as usual.
+    micro-batch): the log is cut down before it is aggregated or joined.
     """
     ids = jobs.select(F.col("id").alias("_sel")).distinct()
-    if broadcast_limit is not None and ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
     return states.join(ids, states["job_id"] == F.col("_sel"), "left_semi")
 
 
@@ -92,6 +87,16 @@ def public_columns(view: DataFrame) -> DataFrame:
     return view.select("id", "organization_id", "user_id", "payload_id", "state", "created_at", "updated_at")
 
 
+def look_up_jobs(jobs: DataFrame, states: DataFrame, ids: DataFrame) -> DataFrame:
+    """The listing of the jobs named in ``ids`` (column ``id``); unknown and null ids give no row.
+
+    Jobs and state log are cut to the ids first, so the work follows the number of
+    ids asked for and not the age of the ledger.
+    """
+    wanted = jobs.join(ids.select("id").distinct(), "id", "left_semi")
+    return public_columns(job_view(wanted, states, selective=True))
+
+
 def find_jobs(view: DataFrame, ids: Iterable[str] | DataFrame | None = None,
               organization_id: int | None = None, states: Iterable[str] | None = None,
               open_only: bool = False) -> DataFrame:
@@ -148,15 +153,6 @@ def completion_current(states: DataFrame) -> DataFrame:
     return current_state(states).select("job_id", is_in(F.col("state"), FINAL_FOR_BACKFILL).alias("completed"))
 
 
-def completion_flags(states: DataFrame, rule: str = "ever") -> DataFrame:
-    """Per job completion by the live rule (``ever``) or the backfill rule (``current``)."""
-    if rule == "ever":
-        return completion_ever(states)
-    if rule == "current":
-        return completion_current(states)
-    raise ValueError(f"unknown completion rule: {rule}")
-
-
 def state_counts(states: DataFrame) -> DataFrame:
     """How many rows each job recorded for each state (the retry count)."""
     return states.groupBy("job_id", "state").agg(F.count(F.lit(1)).alias("n"))

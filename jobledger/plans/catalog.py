@@ -8,8 +8,8 @@ JOBS = {
     name: getattr(module, name)
     for module, names in (
         (views, ("ledger_scan", "current_state", "job_view", "job_history", "open_job_history",
-                 "jobs_with_payload", "find_jobs_by_state", "org_open_jobs", "classify_states", "completion_ever",
-                 "completion_current", "org_load", "state_counts", "last_submitted_by_org",
+                 "jobs_with_payload", "find_jobs_by_state", "org_open_jobs", "reported_jobs", "classify_states",
+                 "completion_ever", "completion_current", "org_load", "state_counts", "last_submitted_by_org",
                  "last_submitted_by_user", "org_state_summary", "completion_drift")),
         (scheduling, ("eligible_jobs", "fair_share", "next_job", "quota_utilization", "scheduler_replay")),
         (packages, ("parse_payloads", "package_id_drift", "package_states", "page_jobs", "package_job_pages")),
@@ -18,7 +18,7 @@ JOBS = {
                   "apply_events")),
         (launch, ("launch_outcomes", "launch_recording", "build_launch_manifests", "build_upload_manifests",
                   "launch_specs", "dispatch_round", "manifest_export")),
-        (updates, ("job_intake", "upload_completion", "quota_upsert")),
+        (updates, ("job_intake", "upload_completion", "upload_cancellations", "quota_upsert")),
         (watchdog, ("stale_jobs", "aged_tasks", "reconcile_jobs", "orphan_tasks", "correction_events",
                     "stuck_uploads", "resend_uploads", "watchdog_sweep")),
         (audit, ("log_alarms", "arrival_lag_quantiles", "state_log_dedup", "out_of_order_arrivals", "job_latency")),

@@ -25,9 +25,9 @@ def launch_outcomes(spark: SparkSession, base: str, max_attempts: int = MAX_LAUN
 
 
 def _recorded(spark, base, as_of, max_attempts):
-    jobs = read_ledger(spark, base, validate=False)["jobs"]
+    ledger = read_ledger(spark, base, validate=False)
     outcomes = LA.launch_outcomes(read_table(spark, base, "launch_attempts"), max_attempts)
-    return LA.record_launches(jobs, outcomes, as_of)
+    return LA.record_launches(ledger["jobs"], ledger["job_state"], outcomes, as_of)
 
 
 def launch_recording(spark: SparkSession, base: str, as_of=AS_OF,
@@ -63,7 +63,7 @@ def _selected(spark, base):
     ledger = read_ledger(spark, base, validate=False)
     jobs, states, payloads, quotas = (ledger["jobs"], ledger["job_state"], ledger["payloads"],
                                       ledger["organization_quota"])
-    sel = FA.fair_share(FA.eligible_jobs(jobs, states, payloads, quotas), FA.max_free_slots(quotas))
+    sel = FA.fair_share(FA.eligible_jobs(jobs, states, payloads, quotas))
     j = jobs.select(F.col("id").alias("_jid"), "payload_id")
     return sel.join(j, sel["id"] == j["_jid"], "inner").drop("_jid"), payloads
 

@@ -24,7 +24,7 @@ def eligible_jobs(spark: SparkSession, base: str) -> DataFrame:
 def fair_share(spark: SparkSession, base: str) -> DataFrame:
     """The waiting jobs selected in one fair pass, with their launch-order keys."""
     jobs, states, payloads, quotas = _ledger(spark, base)
-    return FA.fair_share(FA.eligible_jobs(jobs, states, payloads, quotas), FA.max_free_slots(quotas))
+    return FA.fair_share(FA.eligible_jobs(jobs, states, payloads, quotas))
 
 
 def next_job(spark: SparkSession, base: str, k: int = 1) -> DataFrame:

@@ -14,25 +14,36 @@ from jobledger.sources.writer import write_tables
 def job_intake(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True) -> DataFrame:
     """Create jobs from the request batch; one outcome row per request.
 
-    With ``write`` the updated payloads, jobs and state log are written to a new run
+    With ``write`` the payloads, jobs and state rows to append are written to a new run
     folder under the checkpoint root.
     """
     ledger = read_ledger(spark, base, validate=False)
     out = UP.ingest_jobs(ledger, read_table(spark, base, "job_requests"), as_of)
     if write:
-        write_tables(spark, "job_intake", {k: out[k] for k in ("payloads", "jobs", "job_state")})
+        write_tables(spark, "job_intake", {k: out[k] for k in ("new_payloads", "new_jobs", "new_states")})
     return out["report"]
 
 
 def upload_completion(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True) -> DataFrame:
-    """Apply upload completion reports; one classified row per counted report."""
+    """Apply upload completion reports; one classified row per counted report.
+
+    With ``write`` the state rows to append and the updated jobs table are written to a
+    new run folder under the checkpoint root.
+    """
     ledger = read_ledger(spark, base, validate=False)
     out = UP.complete_uploads(ledger, read_table(spark, base, "upload_results"), as_of)
     if write:
-        write_tables(spark, "upload_completion", {"job_state": out["job_state"], "jobs": out["jobs"]})
+        write_tables(spark, "upload_completion", {"new_states": out["new_states"], "jobs": out["jobs"]})
     return out["report"]
 
 
+def upload_cancellations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Jobs to cancel because their upload completed for a package that was deleted meanwhile."""
+    ledger = read_ledger(spark, base, validate=False)
+    completed = UP.complete_uploads(ledger, read_table(spark, base, "upload_results"), as_of)["new_states"]
+    return UP.cancel_deleted_uploads(ledger, completed, read_table(spark, base, "packages"))
+
+
 def quota_upsert(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
     """The quota table after applying the ordered quota settings."""
     new = UP.upsert_quotas(read_table(spark, base, "organization_quota"), read_table(spark, base, "quota_changes"))
@@ -81,6 +92,16 @@ SELECT seq, job_id, outcome,
 FROM x
 """
 
+UPLOAD_CANCELLATIONS_SQL = "WITH done AS (" + UPLOAD_COMPLETION_SQL + r""")
+SELECT DISTINCT j.id AS job_id, j.organization_id, CAST(p.payload ->> '$.packageId' AS BIGINT) AS package_id,
+       'CANCELLED' AS state, TIMESTAMPTZ '2024-03-29 00:00:00+00' AS sent_at,
+       TIMESTAMPTZ '2024-03-29 00:00:00.000001+00' AS created_at
+FROM done d JOIN jobs j ON j.id = lower(d.job_id) JOIN payloads p ON p.id = j.payload_id
+WHERE d.outcome = 'completed' AND (p.payload ->> '$.packageId') IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM packages k WHERE k.organization_id = j.organization_id
+                  AND k.package_id = CAST(p.payload ->> '$.packageId' AS BIGINT))
+"""
+
 QUOTA_UPSERT_SQL = """
 WITH last AS (SELECT organization_id, arg_max(slots_allowed, seq) AS slots FROM quota_changes GROUP BY 1)
 SELECT coalesce(q.organization_id, l.organization_id) AS organization_id,

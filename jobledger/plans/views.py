@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.functions.ids import canonical_uuid
 from jobledger.functions.states import IN_MOTION
 from jobledger.operators import views as V
 from jobledger.sources.ledger import read_ledger, read_table
@@ -127,6 +128,20 @@ WHERE j.organization_id = 1 AND NOT j.completed
 """
 
 
+def reported_jobs(spark: SparkSession, base: str) -> DataFrame:
+    """The jobs that upload reports name, looked up by id, as they stand before the reports."""
+    ids = read_table(spark, base, "upload_results").select(canonical_uuid(F.col("job_id")).alias("id"))
+    return V.look_up_jobs(read_table(spark, base, "jobs"), read_table(spark, base, "job_state"), ids)
+
+
+REPORTED_JOBS_SQL = "WITH " + CURRENT_STATE_CTE + r"""
+SELECT j.id, j.organization_id, j.user_id, j.payload_id, c.state, j.created_at, j.updated_at
+FROM jobs j JOIN cur c ON c.job_id = j.id
+WHERE j.id IN (SELECT lower(job_id) FROM upload_results WHERE regexp_full_match(job_id,
+               '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'))
+"""
+
+
 def classify_states(spark: SparkSession, base: str) -> DataFrame:
     """Every state flag and both package-state mappings on each state row."""
     return V.classify_states(read_table(spark, base, "job_state"))

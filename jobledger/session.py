@@ -39,7 +39,8 @@ def build_session(master: str | None = None, app_name: str = "jobledger",
     ``spark.checkpoint.dir``.
     """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     for key, value in RUNTIME_CONF.items():

@@ -1,8 +1,8 @@
 """Typed scans of the ledger tables and the raw inputs that feed them.
 
-Every table is read with an explicit schema, so a file with a drifting schema fails
-at the scan instead of deep inside a job, and Parquet only decodes the columns a
-job selects (column pruning) and the row groups its filters allow (pushdown).
+Every table is read with an explicit schema, and Parquet only decodes the columns a job
+selects (column pruning) and the row groups its filters allow (pushdown).  A validated
+read first compares the stored schemas with the declared ones.
 """
 
 from __future__ import annotations
@@ -155,12 +155,28 @@ def check_states(states: DataFrame) -> None:
         raise ValueError(f"job_state holds unknown state names: {[r.state for r in bad]}")
 
 
+def check_types(spark: SparkSession, base: str, name: str) -> None:
+    """Fail when the stored table lacks a declared column or has it in another type.
+
+    Reads the schemas of all files, in Spark tasks, but none of their rows.
+    """
+    stored = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
+    types = {f.name: f.dataType.simpleString() for f in stored}
+    wrong = [f"{f.name} is {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in SCHEMAS[name] if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name}: " + "; ".join(wrong))
+
+
 def read_ledger(spark: SparkSession, base: str, validate: bool = True) -> dict[str, DataFrame]:
     """Typed scans of the four ledger tables, with task ids normalized.
 
-    With ``validate`` the state log is checked for unknown state names first; the
+    With ``validate`` the stored types and the state names are checked first; the latter
     check reads only the ``state`` column and stops at the first few offenders.
     """
+    if validate:
+        for name in LEDGER_TABLES:
+            check_types(spark, base, name)
     ledger = {name: read_table(spark, base, name) for name in LEDGER_TABLES}
     ledger["jobs"] = normalize_jobs(ledger["jobs"])
     if validate:

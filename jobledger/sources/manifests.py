@@ -2,8 +2,7 @@
 
 A manifest's address is ``jobs/{job id}/manifest.json``.  Writing one object per job
 would create millions of small files, so manifests are written as JSON lines in
-ordinary part files; the address is a column of the written rows and is derived
-again from ``importId`` on read.
+ordinary part files, and each line starts with the address of its manifest.
 """
 
 from __future__ import annotations
@@ -24,10 +23,11 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def write_manifests(manifests: DataFrame, path: str) -> None:
-    """Store the ``manifest`` column as JSON lines, one each, under ``path`` (a new folder)."""
+    """Store ``address`` and ``manifest`` as JSON lines, one each, under ``path`` (a new folder)."""
     # Inside JSON strings line breaks are escaped, so the raw ones only lay the text out.
     line = F.regexp_replace("manifest", r"[\r\n]+", " ")
-    manifests.select(line.alias("value")).write.mode("errorifexists").text(path)
+    address = F.regexp_replace(F.to_json(F.struct("address")), r"\}$", ",")
+    manifests.select(F.concat(address, F.regexp_replace(line, r"^\s*\{", "")).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

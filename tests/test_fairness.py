@@ -37,7 +37,7 @@ def replay_order(spark, lg, field):
 
 
 def share_order(lg, field):
-    sel = FA.fair_share(eligible(lg), FA.max_free_slots(lg["organization_quota"]))
+    sel = FA.fair_share(eligible(lg))
     rows = sel.orderBy(*FA.LAUNCH_ORDER).collect()
     return [getattr(r, field) for r in rows]
 
@@ -196,3 +196,11 @@ def test_replay_refuses_a_submission_inside_the_replayed_steps(spark):
         .otherwise(F.col("last_submitted")))
     with pytest.raises(ValueError):
         scheduler_replay(el, lg["organization_quota"], AS_OF).collect()
+
+
+def test_a_large_quota_is_not_sorted_per_organization(spark):
+    lg = build(spark, [(1, user, 100 + n) for n, user in enumerate((1, 1, 1, 2, 3))], quotas={1: 5000})
+    selected = FA.fair_share(eligible(lg))
+    assert "Window" not in selected._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.slot, r.turn, r.id) for r in selected.collect())
+    assert found == [(1, 1, jid(1)), (2, 1, jid(4)), (3, 1, jid(5)), (4, 2, jid(2)), (5, 3, jid(3))]

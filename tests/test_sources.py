@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -31,6 +32,20 @@ def test_scan_normalizes_task_ids_and_rejects_unknown_states(spark):
         read_ledger(spark, bad)
 
 
+@pytest.mark.parametrize("change, message", [("cast(id as string) id", "id is string"), ("id", "kind is missing")])
+def test_a_validated_read_rejects_other_types_and_missing_columns(spark, change, message):
+    base = write_ledger_files(spark, [state(1, "RUNNING", 1)])
+    stored = spark.read.parquet(os.path.join(base, "payloads.parquet"))
+    rest = ["kind", "payload", "package_id", "created_at", "updated_at"][message.startswith("kind"):]
+    other = tempfile.mkdtemp(prefix="ledger-")
+    for name in SCHEMAS:
+        if os.path.isdir(os.path.join(base, f"{name}.parquet")) and name != "payloads":
+            os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(other, f"{name}.parquet"))
+    stored.selectExpr(change, *rest).write.parquet(os.path.join(other, "payloads.parquet"))
+    with pytest.raises(ValueError, match=message):
+        read_ledger(spark, other)
+
+
 def test_manifests_round_trip_and_flag_broken_lines(spark):
     base = write_ledger_files(spark, [state(1, "RUNNING", 1)])
     ledger = read_ledger(spark, base)
@@ -39,6 +54,8 @@ def test_manifests_round_trip_and_flag_broken_lines(spark):
     write_manifests(exported, folder)
     with open(os.path.join(folder, "part-broken.txt"), "w") as handle:
         handle.write('{"type": "workflow", "importId": "x"\n[1, 2]\n')
+    stored = [json.loads(r.value)["address"] for r in spark.read.text(folder).where("value like '%}'").collect()]
+    assert stored == [f"jobs/{jid(1)}/manifest.json"]
     rows = read_manifests(spark, folder).collect()
     good = [r for r in rows if r.error is None]
     assert [(r.job_id, r.organization_id, r.kind, r.package_id, r.address) for r in good] == [

@@ -65,7 +65,7 @@ def test_tasks_without_variables_are_errors(spark):
 def test_manifests_over_several_lines_survive_storage(spark):
     text = json.dumps({"type": "upload", "importId": jid(1), "organizationId": 1, "content": {"packageId": 5}}, indent=1)
     path = tempfile.mkdtemp(prefix="manifests-") + "/m"
-    write_manifests(spark.createDataFrame([(text,), (text + " tail",)], "manifest string"), path)
+    write_manifests(spark.createDataFrame([("a", text), ("b", text + " tail")], "address string, manifest string"), path)
     found = read_manifests(spark, path).collect()
     assert sorted((r.job_id or "", r.package_id or 0, r.error is None) for r in found) == [("", 0, False), (jid(1), 5, True)]
 

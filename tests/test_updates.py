@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobledger.operators import launch as LA
 from jobledger.operators import updates as UP
 from jobledger.sources.ledger import SCHEMAS
-from tests.ledger_builder import jid, job, ledger, payload, state
+from tests.ledger_builder import jid, job, ledger, payload, state, ts
 
 AS_OF = datetime(2024, 3, 29, tzinfo=timezone.utc)
 
@@ -156,3 +156,26 @@ def test_launch_spec_variables_in_order(spark):
     assert [v.value for v in row.variables][1:] == ["7", f"s3://bucket-x/jobs/{jid(1)}/scratch",
                                                     f"s3://bucket-x/jobs/{jid(1)}/manifest.json",
                                                     f"jobs/{jid(1)}/manifest.json", "env-y"]
+
+
+def test_replayed_launch_log_adds_no_states(spark):
+    lg = ledger(spark, jobs=[job(1), job(2)], states=[state(1, "AVAILABLE", 1), state(2, "AVAILABLE", 1)])
+    log = spark.createDataFrame([(jid(1), 1, "accepted", "t", "c", ts(5)), (jid(2), 1, "manifest_error", None, None, ts(6))],
+                                SCHEMAS["launch_attempts"])
+    first = LA.record_launches(lg["jobs"], lg["job_state"], LA.launch_outcomes(log), AS_OF)["new_states"]
+    assert sorted((r.job_id, r.state) for r in first.collect()) == [(jid(1), "SUBMITTED"), (jid(2), "FAILED")]
+    grown = lg["job_state"].unionByName(first)
+    assert LA.record_launches(lg["jobs"], grown, LA.launch_outcomes(log), AS_OF)["new_states"].count() == 0
+
+
+def test_completed_upload_of_a_deleted_package_is_cancelled(spark):
+    lg = ledger(spark, jobs=[job(n) for n in (1, 2, 3, 4)], states=[state(n, "UPLOADING", 1) for n in (1, 2, 3, 4)],
+                payloads=[payload(1, "upload", package=5), payload(2, "upload", package=6), payload(3, "upload"),
+                          payload(4, "upload", package=7)])
+    reports = spark.createDataFrame([(1, jid(1), True), (2, jid(2), True), (3, jid(3), True), (4, jid(4), False)],
+                                    SCHEMAS["upload_results"])
+    packages = spark.createDataFrame([(5, 1, 1), (6, 2, 1)], SCHEMAS["packages"])  # 6 lives in another organization
+    completed = UP.complete_uploads(lg, reports, AS_OF)["new_states"]
+    rows = UP.cancel_deleted_uploads(lg, completed, packages).collect()
+    assert sorted((r.job_id, r.package_id, r.state) for r in rows) == [(jid(2), 6, "CANCELLED"), (jid(4), 7, "CANCELLED")]
+    assert all(r.created_at > r.sent_at for r in rows)

@@ -83,3 +83,11 @@ def test_cancelled_counts_only_for_backfill(spark):
     lg = ledger(spark, states=[state(1, "CANCELLED", 1)])
     assert V.completion_ever(lg["job_state"]).first().completed is False
     assert V.completion_current(lg["job_state"]).first().completed is True
+
+
+def test_jobs_are_looked_up_by_id(spark):
+    lg = ledger(spark, jobs=[job(1), job(2), job(3)],
+                states=[state(1, "AVAILABLE", 1), state(1, "SUBMITTED", 2), state(2, "RUNNING", 1)])
+    ids = spark.createDataFrame([(jid(1),), (jid(1),), (jid(3),), (jid(9),), (None,)], "id string")
+    rows = V.look_up_jobs(lg["jobs"], lg["job_state"], ids).collect()
+    assert [(r.id, r.state) for r in rows] == [(jid(1), "SUBMITTED")]
