@@ -15,11 +15,39 @@ ROUNDS = 8
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
+#: Day and month in either order, then the year.
+DAY_DATE = r"(?<![0-9]|[0-9][./-])[0-9]{1,2}(?<sep>[./-])[0-9]{1,2}\k<sep>[0-9]{4}(?![0-9]|[./-][0-9])"
+#: Area code and number in the groups usual in some country, without country code and leading 0.
+GROUPED = "(?:" + "|".join([
+    r"[0-9]\)?(?:[ .-][0-9]{2}){4}",  # 6 12 34 56 78
+    r"[0-9]{2,3}\)?(?:[ .-][0-9]{2}){3}",  # 612 34 56 78
+    r"[0-9]{1,4}\)?[ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",  # 79 123 45 67
+    r"[0-9]{1,5}\)?[ .-][0-9]{3,5}[ .-][0-9]{3,4}",  # 20 7946 0958
+    r"[0-9]{5}[ .-][0-9]{5}",  # 98765 43210
+    r"[0-9]{2,4}\)?[ ./-][0-9]{6,8}",  # 171 1234567
+    r"[0-9][ .-][0-9]{8}",  # 6 12345678
+]) + ")(?![0-9])"
+PHONE = "|".join([
+    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    r"(?:\+|(?<![0-9])00)[0-9]{1,3}[ .-](?:\(0\) ?)?\(?" + GROUPED,
+    r"\+(?:[0-9][ ().-]{0,2}){7,14}[0-9](?![0-9])"])  # whatever groups
+NATIONAL = r"(?<![0-9]|[0-9][.-])(?:" + "|".join([
+    r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"[0-9]{3}(?:[ .-][0-9]{2}){3}",
+    r"\(?0" + GROUPED]) + ")(?![0-9]|[.-][0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-ACCOUNT = r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?![0-9])"
+ACCOUNT = r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+#: Countries by the length of their international bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    f"(?:{countries})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+) + ")(?![A-Za-z0-9])"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])"
-ANY = "|".join([MAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, ACCOUNT])
+ANY = "|".join([MAIL, SECRET, IBAN, ADDRESS, DATE, DAY_DATE, PHONE, SOCIAL, ACCOUNT, NATIONAL])
 
 
 def _let(value: Column, use) -> Column:
@@ -43,15 +71,17 @@ def _permute(high: Column, low: Column, highs: Column, lows: Column, key: str, k
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
-def _permute_digits(digits: Column, key: str, kind: str) -> Column:
-    """Another string of as many digits."""
+def _permute_digits(digits: Column, key: str, kind: str, no_zero: bool = False) -> Column:
+    """Another string of as many digits; with ``no_zero``, neither of them starts with 0."""
     def whole(text: Column) -> Column:
-        left = F.floor(F.length(text) / 2).cast("int")
+        left = F.floor((F.length(text) + int(no_zero)) / 2).cast("int")
         right = F.length(text) - left
-        powers = [F.rpad(F.lit("1"), n + 1, "0").cast("bigint") for n in (left, right)]
-        pair = _permute(F.coalesce(F.substr(text, F.lit(1), left).try_cast("bigint"), F.lit(0)),
-                        F.substr(text, left + 1).cast("bigint"), *powers, key, kind)
-        return _let(pair, lambda p: F.concat(F.lpad(p["a"].cast("string"), left, "0"),
+        highs, lows = [F.rpad(F.lit("1"), n + 1, "0").cast("bigint") for n in (left, right)]
+        least = F.floor(highs / 10) if no_zero else F.lit(0)
+        high, low = [F.coalesce(part.try_cast("bigint"), F.lit(0))
+                     for part in (F.substr(text, F.lit(1), left), F.substr(text, left + 1))]
+        pair = _permute(high - least, low, highs - least, lows, key, kind)
+        return _let(pair, lambda p: F.concat(F.lpad((p["a"] + least).cast("string"), left, "0"),
                                              F.lpad(p["b"].cast("string"), right, "0")))
     return _let(digits, whole)
 
@@ -99,39 +129,105 @@ def _ip(value: Column, key: str) -> Column:
     return _let(F.transform(F.split(value, r"\."), lambda x: x.cast("int")), new)
 
 
+def _iban(value: Column, key: str) -> Column:
+    """Digits after the check digits change, and these with them: right ones stay right, wrong ones wrong."""
+    def check(plain: Column) -> Column:
+        text = F.concat(F.substr(plain, F.lit(5)), F.substr(plain, F.lit(1), F.lit(2)), F.lit("00"))
+
+        def add(rest: Column, place: Column) -> Column:
+            number = F.conv(F.substr(text, place, F.lit(1)), 36, 10).cast("int")
+            return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+        return 98 - F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+    def new(plain: Column) -> Column:
+        off = F.substr(plain, F.lit(3), F.lit(2)).cast("int") - check(plain) + 100
+        body = F.substr(plain, F.lit(5))
+        moved = _refill(body, _permute_digits(F.regexp_replace(body, "[^0-9]", ""), key, "iban"))
+        return _let(F.concat(F.substr(plain, F.lit(1), F.lit(4)), moved), lambda m: _refill(value, F.concat(
+            F.lpad(((check(m) + off) % 100).cast("string"), 2, "0"), F.regexp_replace(F.substr(m, F.lit(5)), "[^0-9]", ""))))
+    return _let(F.regexp_replace(value, "[ -]", ""), new)
+
+
+def _days(date: Column) -> Column:
+    """Days since 1800 of a date from 1800 to 2199; null for others and for what is no date."""
+    days = F.date_diff(date.try_cast("date"), F.lit("1800-01-01").cast("date"))
+    return F.when(days.between(0, 146096), days)
+
+
+def _move(days: Column, key: str) -> Column:
+    """Another day of those 400 years of 146,097 = 189 x 773 days."""
+    pair = _permute(F.floor(days / 773), days % 773, F.lit(189), F.lit(773), key, "date")
+    return _let(pair, lambda p: (p["a"] * 773 + p["b"]).cast("int"))
+
+
+def _date_of(days: Column) -> Column:
+    return F.date_add(F.lit("1800-01-01").cast("date"), days)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Real dates from 1800 to 2199 move within those 400 years of 146,097 = 189 x 773 days."""
-    first = F.lit("1800-01-01").cast("date")
+    """Real dates from 1800 to 2199 move within those years."""
+    return _let(_days(value), lambda days: F.when(days.isNotNull(), _date_of(_move(days, key)).cast("string")).otherwise(value))
+
+
+def _day_date(value: Column, key: str) -> Column:
+    """The same for dates that start with the day or else, if only that gives a date, with the month.
+
+    Dates of the second kind have a day after the 12th.  They move on until they reach another
+    such date, so that no two dates share a pseudonym.
+    """
+    short, between = value.rlike("^[0-9][./-]|[./-][0-9][./-]"), F.regexp_extract(value, "[./-]", 0)
+
+    def write(days: Column, first: int, second: int) -> Column:
+        def text(parts: Column) -> Column:
+            day_month = [F.when(short, F.regexp_replace(parts[i], "^0", "")).otherwise(parts[i]) for i in (first, second)]
+            return F.concat(day_month[0], between, day_month[1], between, parts[0])
+        return _let(F.split(_date_of(days).cast("string"), "-"), text)
+
+    def new(parts: Column) -> Column:
+        day_first, month_first = [_days(F.concat_ws("-", parts[2], parts[i], parts[1 - i])) for i in (1, 0)]
+        late = F.aggregate(F.sequence(F.lit(1), F.lit(64)), _move(month_first, key), lambda days, _: F.when(
+            F.day(_date_of(days)) > 12, days).otherwise(_move(days, key)))
+        return (F.when(day_first.isNotNull(), write(_move(day_first, key), 2, 1))
+                .when(month_first.isNotNull(), write(late, 1, 2)).otherwise(value))
+    return _let(F.split(value, "[./-]"), new)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Country code and leading zeros stay, so that all ways to write a number stay linked."""
+    country = F.regexp_extract(value, r"^(?:(?:\+|00)(?:[0-9]{1,3}[^0-9])?|1[ .-])", 0)
 
-    def new(days: Column) -> Column:
-        pair = _permute(F.floor(days / 773), days % 773, F.lit(189), F.lit(773), key, "date")
-        moved = _let(pair, lambda p: F.date_add(first, (p["a"] * 773 + p["b"]).cast("int")).cast("string"))
-        return F.when(days.between(0, 146096), moved).otherwise(value)
-    return _let(F.date_diff(value.try_cast("date"), first), new)
+    def new(rest: Column) -> Column:
+        digits = F.regexp_replace(rest, "[^0-9]", "")
+        zeros, number = F.regexp_extract(digits, "^0*", 0), F.regexp_replace(digits, "^0+", "")
+        changed = F.when(number == "", "").otherwise(_permute_digits(number, key, "phone", no_zero=True))
+        return F.concat(country, _refill(rest, F.concat(zeros, changed)))
+    return _let(F.substr(value, F.length(country) + 1), new)
 
 
 def _pseudonym(value: Column, key: str) -> Column:
     keyed = F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256)
-    country = F.regexp_extract(value, r"^\+(?:[0-9]{1,3}[^0-9])?", 0)
-    rest = F.substr(value, F.length(country) + 1)
-    number = _refill(rest, _permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone"))
     return (F.when(value.contains("@"), F.concat(
                 F.translate(F.substring(keyed, 1, 12), "0123456789", "ghijklmnop"), F.regexp_extract(value, "@.*", 0)))
             .when(value.rlike("^[0-9a-fA-F]{32,64}$"), F.when(value.rlike("[A-F]"), F.upper(F.substr(
                 keyed, F.lit(1), F.length(value)))).otherwise(F.substr(keyed, F.lit(1), F.length(value))))
+            .when(value.rlike("^[A-Z]"), _iban(value, key))
             .when(_is(value, r"(?:[0-9]+\.){3}[0-9]+"), _ip(value, key))
             .when(_is(value, "[0-9]{4}-[0-9]{2}-[0-9]{2}"), _date(value, key))
-            .when(value.startswith("+") | _is(value, "[0-9]{3}-[0-9]{2}-[0-9]{4}"), F.concat(country, number))
-            .otherwise(_account(value, key)))
+            .when(_is(value, DAY_DATE), _day_date(value, key))
+            .when(_is(value, "[0-9]{3}-[0-9]{2}-[0-9]{4}"), _refill(
+                value, _permute_digits(F.regexp_replace(value, "[^0-9]", ""), key, "phone")))
+            .when(_is(value, ACCOUNT), _account(value, key))
+            .otherwise(_phone(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal values in ``text_col`` replaced; nothing else changes.
 
-    Phone, social security and account numbers, IP addresses and ISO dates are permuted within
-    their format; the name part of mail addresses and hexadecimal secrets become keyed digests
-    of fitting form.  Values that fail validation (a 31 February, an address part above
-    255, an account number with neither 16 digits nor a right check digit) stay.  Null and empty
+    Phone, social security, card and bank account numbers, IP addresses and dates in digits with
+    a four-digit year are permuted within their format; the name part of mail addresses and
+    hexadecimal secrets become keyed digests of fitting form.  Phone numbers without a country
+    code count only when grouped.  Values that fail validation (a 31 February, an address part
+    above 255, a card number with neither 16 digits nor a right check digit) stay.  Null and empty
     texts stay as they are.  Whoever holds ``key`` can link the pseudonyms to the values.
     """
     text = F.col(text_col)

@@ -112,6 +112,39 @@ def test_pseudonyms_are_one_to_one(spark):
     assert pseudonyms.pseudonymize(table(spark, numbers), "k").select("text").distinct().count() == len(set(numbers))
 
 
+def test_pseudonyms_of_other_formats(spark):
+    # Invented or documentation values.
+    values = [
+        "(555) 123-4567", "555-123-4567", "1-555-123-4567", "+33 6 12 34 56 78", "+34 612 34 56 78", "+91 98765 43210",
+        "+41 79 123 45 67", "+65 9123 4567", "+55 (11) 98765-4321", "+44 (0)20 7946 0958", "0033 6 12 34 56 78",
+        "06 12 34 56 78", "020 7946 0958", "(030) 123456", "0171/1234567", "612 34 56 78", "03/12/1980", "12.03.1980",
+        "12/31/1980", "3782 822463 10005", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+        "ES91 2100 0418 4502 0005 1332"]
+    docs = table(spark, [f"see {value}, BIC {value} NOW 12." for value in values])
+    for value, row in zip(values, pseudonyms.pseudonymize(docs, "k").orderBy("doc_id").collect(), strict=True):
+        found = re.fullmatch(r"see (.+), BIC (.+) NOW 12\.", row.text)
+        assert found[1] == found[2] != value
+        assert re.sub("[0-9]", "0", found[1]) == re.sub("[0-9]", "0", value)
+        if value[0].isalpha():
+            plain = found[1].replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_pseudonyms_link_ways_to_write_a_value(spark):
+    # Invented values; the last dates don't exist.
+    docs = ["+33 6 12 34 56 78", "06 12 34 56 78", "+1 (555) 010-9999", "555-010-9999", "1980-12-03", "03.12.1980", "31.02.1980 13/13/1980"]
+    new = [r.text for r in pseudonyms.pseudonymize(table(spark, docs), "k").orderBy("doc_id").collect()]
+    assert new[0][4:] == new[1][1:] and re.sub(r"\D", "", new[2])[1:] == re.sub(r"\D", "", new[3])
+    assert new[4].split("-") == new[5].split(".")[::-1] and new[6] == docs[6]
+
+
+def test_pseudonyms_of_dates_and_phones_are_one_to_one(spark):
+    dates = [f"{a:02d}/{b:02d}/{year}" for year in range(1980, 1988) for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12]
+    phones = [f"{a:03d}-555-{b:04d}" for a in (0, 20, 201, 999) for b in range(500)]
+    found = pseudonyms.pseudonymize(table(spark, dates + phones), "k").select("text").distinct().count()
+    assert found == len(dates + phones)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
