@@ -51,7 +51,32 @@ TEMPLATES = {
         "the documentation and or other materials provided with the distribution [[3 neither the name of <<12>> "
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission]]"),
+    "gpl-2.0-only-header": (
+        "[[this <<1>> is free software you can]] redistribute it and or modify it under the terms of the gnu general "
+        "public license version 2 as published by the free software foundation"),
+    "mpl-1.1-header": "[[the contents of this file are]] subject to the mozilla public license version 1.1 [[the license]]",
+    "mpl-2.0-header": (
+        "[[this source code form is]] subject to the terms of the mozilla public license [[v]] [[version]] 2.0 [[if a "
+        "copy of the mpl was not distributed with this file you can obtain one at <<2>> mozilla org mpl 2.0]]"),
 }
+#: File headers of the GNU licenses.
+TEMPLATES |= {
+    f"{label}-header": (
+        "[[this <<1>> is free software you can]] redistribute it and or modify it under the terms of the gnu "
+        f"{name} public license as published by the free software foundation [[either]] version {version} "
+        "[[of the license]] [[or at your option any later version]]")
+    for label, name, version in [
+        ("gpl-2.0", "general", "2"), ("gpl-3.0", "general", "3"), ("lgpl-2.0", "library general", "2"),
+        ("lgpl-2.1", "lesser general", "2.1"), ("lgpl-3.0", "lesser general", "3"), ("agpl-3.0", "affero general", "3")]}
+#: Creative Commons licenses by their full names, with a version or just as "... License".
+TEMPLATES |= {
+    f"cc-{label}-{version}-name" if version else f"cc-{label}-name": (
+        f"[[this work is]] [[licensed under a]] creative commons attribution {name} "
+        + (f"{version} [[international]] [[unported]] [[license]]" if version else "license"))
+    for label, name in [
+        ("by", ""), ("by-sa", "sharealike"), ("by-nc", "noncommercial"), ("by-nd", "noderivatives"),
+        ("by-nc-sa", "noncommercial sharealike"), ("by-nc-nd", "noncommercial noderivatives")]
+    for version in ("", "2.0", "2.5", "3.0", "4.0")}
 
 
 def words(text: str | None) -> list[bytes]:

@@ -79,6 +79,21 @@ def test_license_automaton(spark):
     assert rows[2].score == 1 and rows[4].score == 1 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_standard_license_notices(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    expected = {
+        gnu.format("General", "3"): "gpl,gpl-3.0-header", gnu.format("General", "2"): "gpl,gpl-2.0-header",
+        gnu.format("Lesser General", "2.1"): "lgpl-2.1-header", gnu.format("Affero General", "3"): "agpl-3.0-header",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "mpl-2.0-header",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0-name",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa-3.0-name",
+        "Creative Commons Attribution License": "cc-by-name"}
+    rows = licenses.scan_licenses(table(spark, list(expected))).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in rows] == [(labels, 1) for labels in expected.values()]
+
+
 def test_toxicity_on_unseen_texts(spark):
     marked = [(i, prose(60) + (" dreadful" if i % 4 == 0 else "") + " " + prose(9), int(i % 4 == 0)) for i in range(600)]
     docs = table(spark, [t for _, t, _ in marked] + [None, ""])
