@@ -1,8 +1,8 @@
-"""Near-duplicate texts: Jaccard join of word shingles through a MinHash LSH forest.
+"""Near-duplicate texts: Jaccard join of word shingles through MinHash LSH with fixed bands.
 
-Each text gets ``TREES`` labels of ``DEPTH`` minimum hashes.  Texts whose labels start alike
-in some tree are candidates; how long the common start must be follows from the recall wanted.
-Candidates are then compared by their exact shingle sets.
+Each text gets ``TREES`` keys, each made of as many minimum hashes as the recall wanted
+allows, ``DEPTH`` at most.  Texts that share a key are candidates, which are then compared by
+their exact shingle sets.
 """
 
 from __future__ import annotations
