@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.llm import (contamination, licenses, ngram_join, packing, pseudonyms, token_files, toxicity, url_rules,
+from jobledger.llm import (contamination, exact_copies, licenses, ngram_join, packing, pseudonyms, token_files, toxicity, url_rules,
                            vector_links, warc)
 from jobledger.session import configure, run_folder
 
@@ -108,3 +108,8 @@ def tokenized_documents(spark: SparkSession, base: str) -> DataFrame:
     files = token_files.write_token_files(table(spark, base, "documents"), run_folder(spark, "token-files"),
                                           tokenizer("word_bpe_49k.json"), FILE_END)
     return token_files.read_token_files(files)
+
+
+def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of equal texts and whether it stays."""
+    return exact_copies.exact_copies(table(spark, base, "documents"))
