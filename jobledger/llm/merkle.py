@@ -58,13 +58,15 @@ def _climb(nodes: DataFrame, arity: int) -> list[DataFrame]:
     ``nodes`` has ``tree``, ``index`` from 0, ``total`` (the tree's nodes on this level), ``digest`` and
     any further columns.  A tree's last single node is its root.
     """
-    levels = []
-    while not levels or not nodes.isEmpty():
+    levels, most = [], nodes.agg(F.max("total")).first()[0] or 0
+    while True:
         levels.append(keep(_with_siblings(nodes, arity), "merkle"))
-        nodes = keep(levels[-1].where("slot = 0 and total > 1").select(
+        if most <= 1:
+            return levels
+        most = -(-most // arity)
+        nodes = levels[-1].where("slot = 0 and total > 1").select(
             "tree", F.col("run").alias("index"), F.ceil(F.col("total") / arity).alias("total"),
-            _digest("before", "digest", "after").alias("digest")), "merkle")
-    return levels
+            _digest("before", "digest", "after").alias("digest"))
 
 
 def _roots(levels: list[DataFrame]) -> DataFrame:
