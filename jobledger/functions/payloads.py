@@ -38,10 +38,20 @@ def parse(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA)
 
 
-def channels_is_list(parsed: Column) -> Column:
+def _channels(payload: Column, parsed: Column) -> Column:
+    """The payload's ``channels`` list, null for any other value.
+
+    As raw text a list looks like a text value that spells one, so what looks like a list is
+    parsed again as a list, which a text value is not.
+    """
+    return F.when(parsed.getField("channels").startswith("["),
+                  F.from_json(payload, "channels array<string>").getField("channels"))
+
+
+def channels_is_list(payload: Column, parsed: Column) -> Column:
     """True when the payload carries a ``channels`` list (empty or not): an append."""
-    return F.from_json(parsed.getField("channels"), "array<string>").isNotNull()
+    return _channels(payload, parsed).isNotNull()
 
 
-def channels_count(parsed: Column) -> Column:
-    return F.when(channels_is_list(parsed), F.json_array_length(parsed.getField("channels")))
+def channels_count(payload: Column, parsed: Column) -> Column:
+    return F.size(_channels(payload, parsed))

@@ -18,6 +18,7 @@ from jobledger.functions.payloads import channels_is_list, parse
 from jobledger.functions.ranking import rank_within
 from jobledger.functions.states import pushed_package_state
 from jobledger.functions.timeutil import plus_micros
+from jobledger.operators.manifests import attach_payloads
 
 _NAME_VALUE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
                                         T.StructField("value", T.StringType())]))
@@ -115,14 +116,18 @@ def decode_task_events(raw: DataFrame, keep_body: bool = False) -> DataFrame:
 
 
 def classify_task_events(raw: DataFrame, jobs: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Decode and resolve every message in one pass, tagging each with its ``stage``.
+    """Decode and resolve every message in one pass, tagging each with its ``stage``."""
+    return match_task_events(decode_task_events(raw, keep_body=True), jobs, bucket)
+
+
+def match_task_events(dec: DataFrame, jobs: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Messages decoded with their bodies, matched to ``jobs`` and tagged with their ``stage``.
 
     ``stage`` is ``accepted``, ``decode`` (undecodable) or ``resolve`` (unknown job).
     Accepted rows carry the job's organization, user and payload id; the job's stored
     task id wins over the message's, and the manifest address is rebuilt from the
     bucket and job id.
     """
-    dec = decode_task_events(raw, keep_body=True)
     j = jobs.select(F.col("id").alias("_jid"), "organization_id", "user_id", "payload_id",
                     normalize_task_id(F.col("task_id")).alias("_stored"))
     out = dec.join(j, dec["job_id"] == j["_jid"], "left")
@@ -166,22 +171,21 @@ def event_rejects(classified: DataFrame) -> DataFrame:
                                                                  "error")
 
 
-def resolve_payloads(accepted: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Accepted events with their payload, matched by payload id only.
+def resolve_payloads(accepted: DataFrame, payloads: DataFrame, stored_manifests: DataFrame | None = None) -> DataFrame:
+    """Accepted events with their payload, by payload id or else from the stored manifest.
 
-    A payload id that matches no payload is an error; no other source is tried.  Only the
-    payloads of these events are parsed.
+    A payload id that matches no payload is an error; no other source is tried.  An event
+    without a payload id takes the content of its job's newest manifest, when manifests are given.
+    Only the payloads of these events are parsed.
     """
-    p = payloads.select(F.col("id").alias("_pid"), "kind", "payload", "package_id")
-    out = with_evaluated_once(accepted.join(p, accepted["payload_id"] == p["_pid"], "left"),
-                              parse(F.col("payload")), "_j")
-    missing = F.col("payload_id").isNotNull() & F.col("_pid").isNull()
+    out = attach_payloads(accepted, payloads, stored_manifests)
+    out = with_evaluated_once(out, parse(F.col("payload")), "_j")
     return out.select(
         "message_id", "received_at", "job_id", "state", "sent_at", "organization_id", "payload_id",
         "kind", "payload", "package_id", F.col("_j.datasetId").alias("dataset_id"),
-        F.when(channels_is_list(F.col("_j")), True).otherwise(False).alias("is_append"),
+        F.when(channels_is_list(F.col("payload"), F.col("_j")), True).otherwise(False).alias("is_append"),
         F.col("_j.packageId").alias("json_package_id"),
-        F.when(missing, F.lit("unknown payload")).alias("error"),
+        F.col("payload_error").alias("error"),
     )
 
 

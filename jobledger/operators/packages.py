@@ -31,8 +31,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.col("j.packageType").alias("package_type"),
         F.col("j.sourcePackageId").alias("source_package_id"),
         F.col("j.sourcePackageType").alias("source_package_type"),
-        channels_is_list(F.col("j")).alias("is_append"),
-        channels_count(F.col("j")).alias("n_channels"),
+        channels_is_list(F.col("payload"), F.col("j")).alias("is_append"),
+        channels_count(F.col("payload"), F.col("j")).alias("n_channels"),
     )
 
 

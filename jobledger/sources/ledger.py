@@ -99,6 +99,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("organization_id", T.LongType(), False),
         T.StructField("slots_allowed", T.IntegerType(), False),
     ]),
+    "stored_manifests": T.StructType([
+        T.StructField("address", T.StringType(), False),
+        T.StructField("stored_at", T.TimestampType(), False),
+        T.StructField("manifest", T.StringType(), False),
+    ]),
     "service_logs": T.StructType([
         T.StructField("ts", T.TimestampType(), False),
         T.StructField("message", T.StringType(), False),

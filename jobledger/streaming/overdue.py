@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from jobledger.session import cut_lineage
 from jobledger.sources.ledger import SCHEMAS
-from jobledger.streaming.sinks import batch_path, path_exists, read_batches, run_to_end, stream_source, write_batch
+from jobledger.sources.paths import path_exists
+from jobledger.streaming.sinks import batch_path, read_batches, run_to_end, stream_source, write_batch
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()),
