@@ -21,6 +21,7 @@ from jobledger.llm.words import mix
 
 HASHES = 4
 SLOTS_PER_ROW = 8
+HOT = 1000
 #: Bits of a filter's position inside its segments, the units in which filters are merged.
 _SEGMENT = 19
 RESULT = ("keep_id", "group_size", "kept", "text_sha256")
@@ -112,7 +113,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     signed = keep(docs.select(id_col, *kept_columns, text_digest(F.col(text_col)).alias("text_sha256"),
                               F.monotonically_increasing_id().alias("_row")), "exact-copies")
     value = F.xxhash64("text_sha256")
-    bits = min(most_bits, max(_SEGMENT, int(SLOTS_PER_ROW * signed.count()).bit_length()))
+    total = signed.count()
+    bits = min(most_bits, max(_SEGMENT, (SLOTS_PER_ROW * total).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(signed.select(value.alias("value")), bits))
 
     @F.pandas_udf("boolean")
@@ -124,11 +126,15 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     tested = signed.withColumn("_repeats", repeats(value))
     again = tested.where("_repeats")
-    groups = again.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"),
-                                              F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_last"))
+    groups = keep(again.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"),
+                                                   F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_last")), "exact-copies")
+    # Fewer than HOT texts can each hold a HOT-th of all rows: these are sent to the rows instead of the rows to them.
+    is_hot = F.col("group_size") * HOT > total
+    hot = F.broadcast(groups.where(is_hot))
+    cold = again.join(hot, "text_sha256", "left_anti").join(groups.where(~is_hot), "text_sha256")
     columns = [id_col, "keep_id", "group_size", "kept", "text_sha256", *kept_columns]
     alone = tested.where("not _repeats").select(
         "*", F.col(id_col).alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
-    grouped = again.join(groups, "text_sha256").select(
+    grouped = again.join(hot, "text_sha256").unionByName(cold).select(
         "*", F.col("_last.id").alias("keep_id"), (F.col("_row") == F.col("_last._row")).alias("kept"))
     return alone.select(columns).union(grouped.select(columns))

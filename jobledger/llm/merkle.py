@@ -33,21 +33,23 @@ def _digest(*texts: Column) -> Column:
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """``nodes`` with the digests of their run's other nodes, joined: ``before`` and ``after`` them."""
-    # Runs are small and many, so that a tree with most of the nodes spreads over all tasks.  The joins
-    # and the grouping below reuse this one partitioning.
+    # Runs are small and many, so that a tree with most of the nodes spreads over all tasks.  All joins and
+    # the grouping reuse this one partitioning, so slots are compared as a condition, not as a key.
     nodes = (nodes.withColumn("run", F.floor(F.col("index") / arity)).withColumn("slot", (F.col("index") % arity).cast("int"))
              .repartition("tree", "run"))
     place = F.col("own").bitwiseXOR(F.lit(1)) if arity == 2 else (F.col("own") + F.col("shift")) % arity
     asked = (nodes.select("tree", "run", F.col("slot").alias("own"), F.explode(F.sequence(F.lit(1), F.lit(arity - 1))).alias("shift"))
-             .select("tree", "run", "own", place.alias("slot")))
-    found = asked.join(nodes.select("tree", "run", "slot", "digest"), ["tree", "run", "slot"])
+             .select("tree", "run", "own", place.alias("place")))
+    found = asked.alias("a").join(nodes.select("tree", "run", "slot", "digest").alias("b"), F.expr(
+        "a.tree = b.tree and a.run = b.run and a.place - b.slot = 0")).select("a.*", "slot", "digest")
     lists = found.groupBy("tree", "run", "own").agg(F.sort_array(F.collect_list(F.struct("slot", "digest"))).alias("others"))
+    nodes = nodes.alias("a").join(lists.alias("b"), F.expr(
+        "a.tree = b.tree and a.run = b.run and a.slot - b.own = 0"), "left").select("a.*", "others")
 
     def joined(side: Column) -> Column:
         return F.coalesce(F.array_join(F.transform(side, lambda x: x["digest"]), ""), F.lit(""))
 
-    return (nodes.join(lists.withColumnRenamed("own", "slot"), ["tree", "run", "slot"], "left")
-            .withColumn("before", joined(F.filter("others", lambda x: x["slot"] < F.col("slot"))))
+    return (nodes.withColumn("before", joined(F.filter("others", lambda x: x["slot"] < F.col("slot"))))
             .withColumn("after", joined(F.filter("others", lambda x: x["slot"] > F.col("slot"))))
             .drop("others"))
 
