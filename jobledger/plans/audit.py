@@ -29,6 +29,11 @@ def out_of_order_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return AU.out_of_order_arrivals(read_table(spark, base, "job_state"))
 
 
+def alarm_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Per firing alarm and organization: the log lines that name its jobs, those jobs and how many are open."""
+    return AL.alarm_impact(read_table(spark, base, "service_logs"), read_table(spark, base, "jobs"))
+
+
 def _rule_rows() -> str:
     return ",\n".join(f"('{r.name}', '{r.pattern}', {r.period_s}, {r.threshold})" for r in AL.ALARM_RULES)
 
@@ -43,6 +48,18 @@ SELECT rule, make_timestamptz(start_us) AS window_start, make_timestamptz(start_
 FROM hits GROUP BY rule, start_us, period_s
 """
 
+ALARM_IMPACT_SQL = "WITH al AS (" + LOG_ALARMS_SQL + r"""),
+rules(rule, pattern, period_s, threshold) AS (VALUES """ + _rule_rows() + r"""),
+hits AS (SELECT row_number() OVER () AS line, message, ts FROM service_logs),
+named AS (SELECT DISTINCT al.rule, al.window_start, h.line, lower(x) AS id
+          FROM hits h JOIN rules r ON contains(h.message, r.pattern) JOIN al ON al.rule = r.rule AND al.firing
+           AND h.ts >= al.window_start AND h.ts < al.window_end,
+          unnest(regexp_extract_all(h.message, 'job=([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})', 1)) AS u(x))
+SELECT rule, window_start, j.organization_id, count(DISTINCT line) AS lines, count(DISTINCT n.id) AS jobs,
+       count(DISTINCT n.id) FILTER (WHERE j.completed = false) AS open_jobs
+FROM named n LEFT JOIN jobs j ON j.id = n.id GROUP BY rule, window_start, j.organization_id
+"""
+
 STATE_LOG_DEDUP_SQL = """
 SELECT job_id, state, sent_at, min(created_at) AS created_at, arg_min(id, (created_at, id)) AS state_id,
        count(*) AS copies

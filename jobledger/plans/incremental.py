@@ -46,13 +46,13 @@ def apply_in_batches(spark: SparkSession, base: str, batches: int) -> KeyedLedge
             applied = add_events(ledger, decoded, n)
             for table, rows in (("jobs", applied["jobs"]), ("job_state", applied["new_states"])):
                 ledger.write_change(table, rows, n)
-            for frame in (applied["classified"], applied["own_jobs"]):
+            for frame in applied["cached"]:
                 frame.unpersist()
         decoded.unpersist()
     return ledger
 
 
-def incremental_ledger(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+def incremental_ledger(spark: SparkSession, base: str, batches: int = 3) -> DataFrame:
     """Every job after all task messages were added batch by batch and merged into a new base."""
     ledger = apply_in_batches(spark, base, batches)
     ledger.compact(batches)
