@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.storage import small_batches
+from jobledger.llm.storage import keep, small_batches
 from jobledger.llm.words import SHINGLE_WORDS, shingles, word_hashes
 
 HASHES = 64
@@ -31,11 +31,17 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str | None]], size: int):
         self.ids, self.sets = [], []
+        #: Items with fewer words than a shingle, by their number of words: one hash of all words each.
+        self.short: dict[int, tuple[list[int], list[int]]] = {}
         for item, text in items:
             words = word_hashes(text)
             if len(words) >= size:
                 self.ids.append(item)
                 self.sets.append(np.unique(shingles(words, size)))
+            elif len(words):
+                ids, runs = self.short.setdefault(len(words), ([], []))
+                ids.append(item)
+                runs.append(shingles(words, size)[0])
         self.size = size
         self.widths: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         widths = np.array([1 << int(len(s) - 1).bit_length() for s in self.sets])
@@ -73,8 +79,11 @@ class Items:
     def inside(self, text: str | None, threshold: float) -> list[tuple[int, float]]:
         """Items of which the text holds at least ``threshold``, and how much it holds."""
         words = word_hashes(text)
-        if len(words) < self.size:
-            return []
+        runs = [(item, 1.0) for length, (ids, values) in self.short.items() if len(words) >= length
+                for item in np.array(ids)[np.isin(values, shingles(words, length))].tolist()]
+        return runs + (self._long_inside(words, threshold) if len(words) >= self.size else [])
+
+    def _long_inside(self, words: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         found = shingles(words, self.size)
         hits = self._candidates(found)
         if not hits:
@@ -90,9 +99,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     """Pairs of document and benchmark item: ``id_col``, ``item_col`` and ``containment``.
 
     ``containment`` is the share of the item's distinct word shingles that the whole document
-    holds, at least ``threshold``.  Items with fewer words than a shingle, null texts and null
-    ids match nothing.  A benchmark of any size is worked off in blocks that fit in a task's
-    memory; each block reads the documents once and needs no shuffle.
+    holds, at least ``threshold``.  An item with fewer words than a shingle is found where all its words stand
+    in a row.  Wordless items, null texts and null ids match nothing.  A benchmark of any size is worked
+    off in blocks that fit in a task's memory, one after the other; each block reads the documents once and
+    needs no shuffle.
     """
     small_batches(docs.sparkSession)
     items = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(item_text_col).alias("text")).dropna()
@@ -112,6 +122,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                     [id_col, item_col, "containment"])
 
-        return texts.mapInArrow(run, f"`{id_col}` bigint, `{item_col}` bigint, containment double")
+        found = texts.mapInArrow(run, f"`{id_col}` bigint, `{item_col}` bigint, containment double")
+        if blocks > 1:  # so that only one block is in memory at a time
+            found = keep(found, "benchmark-items")
+            shared.destroy()
+        return found
 
     return reduce(DataFrame.union, [search(block) for block in range(blocks)])

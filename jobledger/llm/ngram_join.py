@@ -60,9 +60,9 @@ def _overlap(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     total = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(common.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        present = np.zeros((len(sizes), 4096), np.float32)
+    for start in range(0, int(common.sum()), 1024):
+        a, b = np.searchsorted(column, [start, start + 1024])
+        present = np.zeros((len(sizes), 1024), np.float32)
         present[row[a:b], column[a:b] - start] = 1
         total += present[:len(left)] @ present[len(left):].T
     return total
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                 .select("digest", F.coalesce("component", "id").alias("class_id"),
                         (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
     per_doc = signed.select("id", "digest").join(of_class, "digest").drop("digest").dropDuplicates(["id"])
-    return (docs.select(F.col(id_col).cast("bigint").alias(id_col)).join(per_doc, F.col(id_col) == F.col("id"), "left")
-            .select(id_col, F.coalesce("class_id", id_col).alias("class_id"),
+    return (docs.select(F.col(id_col).cast("bigint").alias("_doc")).join(per_doc, F.col("_doc") == F.col("id"), "left")
+            .select(F.col("_doc").alias(id_col), F.coalesce("class_id", "_doc").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce(F.col("class_id") == F.col(id_col), F.lit(True)).alias("kept")))
+                    F.coalesce(F.col("class_id") == F.col("_doc"), F.lit(True)).alias("kept")))

@@ -129,7 +129,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         "_rank", F.col("_before") + F.col("_number"))
     fits = (numbered["_length"] == slots["_length"]) & F.col("_rank").between(F.col("_from"), F.col("_to") - 1)
     return numbered.join(slots, fits, "left").select(
-        *[numbered[c] for c in pieces.columns], (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
+        *[numbered[c] for c in pieces.columns if c not in ("sequence_id", "offset")], (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
         F.col("_offset").alias("offset"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
+#: Possessive throughout: a group repeated with backtracking recurses, and a host can have any number of labels.
+MAIL = r"(?<![\p{L}\p{M}0-9._%+-])[\p{L}\p{M}0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+ADDRESS = r"(?<![A-Za-z0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 #: Day and month in either order, then the year.
 DAY_DATE = r"(?<![0-9]|[0-9][./-])[0-9]{1,2}(?<sep>[./-])[0-9]{1,2}\k<sep>[0-9]{4}(?![0-9]|[./-][0-9])"

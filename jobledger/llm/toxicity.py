@@ -23,9 +23,13 @@ BITS = 20
 
 @dataclass(frozen=True)
 class Training:
-    """``sample`` bounds the labelled texts used; the other numbers are FTRL's own."""
+    """``sample`` bounds the labelled texts used and ``features`` their features (4 bytes each) altogether.
+
+    The other numbers are FTRL's own.
+    """
 
     sample: int = 16_000
+    features: int = 100_000_000
     passes: int = 3
     rate: float = 1.0
     smoothing: float = 1.0
@@ -69,7 +73,7 @@ def _fit(rows: list[tuple[np.ndarray, int]], how: Training) -> tuple[np.ndarray,
 
     for _ in range(how.passes):
         for found, label in rows:
-            at = np.append(found, bias)
+            at = np.append(found.astype(np.int64), bias)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             grown = n[at] + error * error
@@ -100,8 +104,12 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training(), id_col
             yield pd.DataFrame({"id": rows["id"], "label": rows["label"], "found": found})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(np.frombuffer(f, np.int32).astype(np.int64), label)
-                for batch in batches for f, label in zip(batch["found"], batch["label"])]
+        rows, room = [], how.features
+        for batch in batches:  # in hashed order, so those that still fit are a fair sample
+            for found, label in zip(batch["found"], batch["label"]):
+                room -= len(found) // 4
+                if room >= 0:
+                    rows.append((np.frombuffer(found, np.int32), label))
         found, weights = _fit(rows, how)
         yield pd.DataFrame({"feature": found, "weight": weights})
 
@@ -109,6 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training(), id_col
     # One task sees the sample, which is bounded, in an order that does not follow the ids.
     fitted = (prepared.repartition(1).sortWithinPartitions(F.xxhash64("id", F.lit(1)))
               .mapInPandas(fit, "feature bigint, weight double").toPandas().sort_values("feature"))
+    if fitted.empty:
+        return Model(0.0, np.empty(0, np.int64), np.empty(0))
     return Model(float(fitted["weight"].iloc[-1]), fitted["feature"].to_numpy()[:-1], fitted["weight"].to_numpy()[:-1])
 
 

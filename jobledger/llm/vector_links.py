@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobledger.llm.storage import keep
 from jobledger.llm.tiles import link_groups, link_summary
 
-BLOCKS, TILE, STRIP = 4, 4096, 512
+BLOCKS, TILE, STRIP = 4, 8192, 512
 
 
 @lru_cache(maxsize=4)
@@ -111,7 +111,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
                 .select("v", F.coalesce("component", "id").alias("component_id"),
                         (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
     per_id = sound.join(of_class, "v").drop("v").dropDuplicates(["id"])
-    return (given.select(F.col("id").alias(id_col)).join(per_id, F.col(id_col) == F.col("id"), "left")
-            .select(id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component_id", id_col).alias("component_id"),
-                    F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True)).alias("kept")))
+    return (given.select(F.col("id").alias("_vec")).join(per_id, F.col("_vec") == F.col("id"), "left")
+            .select(F.col("_vec").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce("component_id", "_vec").alias("component_id"),
+                    F.coalesce(F.col("component_id") == F.col("_vec"), F.lit(True)).alias("kept")))
