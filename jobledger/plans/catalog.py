@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from jobledger.plans import audit, events, launch, packages, scheduling, streams, updates, views, watchdog
+from jobledger.plans import (audit, events, history, incremental, launch, maintenance, packages, scheduling, streams, updates, views,
+                             watchdog)
 
 JOBS = {
     name: getattr(module, name)
     for module, names in (
         (views, ("ledger_scan", "current_state", "job_view", "job_history", "open_job_history",
-                 "jobs_with_payload", "find_jobs_by_state", "org_open_jobs", "reported_jobs", "classify_states",
+                 "jobs_with_payload", "find_jobs_by_state", "org_open_jobs", "reported_jobs", "job_lookup", "classify_states",
                  "completion_ever", "completion_current", "org_load", "state_counts", "last_submitted_by_org",
                  "last_submitted_by_user", "org_state_summary", "completion_drift")),
         (scheduling, ("eligible_jobs", "fair_share", "next_job", "quota_utilization", "scheduler_replay")),
@@ -19,11 +20,14 @@ JOBS = {
         (launch, ("launch_outcomes", "launch_recording", "build_launch_manifests", "build_upload_manifests",
                   "launch_specs", "dispatch_round", "manifest_export")),
         (updates, ("job_intake", "upload_completion", "upload_cancellations", "quota_upsert")),
-        (watchdog, ("stale_jobs", "aged_tasks", "reconcile_jobs", "orphan_tasks", "correction_events",
+        (watchdog, ("stale_jobs", "aged_tasks", "task_payloads", "reconcile_jobs", "orphan_tasks", "correction_events",
                     "stuck_uploads", "resend_uploads", "watchdog_sweep")),
-        (audit, ("log_alarms", "arrival_lag_quantiles", "state_log_dedup", "out_of_order_arrivals", "job_latency")),
+        (history, ("org_concurrency", "fairness_audit")),
+        (incremental, ("incremental_ledger",)),
+        (maintenance, ("ledger_refresh", "ledger_backfill", "launch_stamps", "manifest_audit")),
+        (audit, ("log_alarms", "alarm_impact", "arrival_lag_quantiles", "state_log_dedup", "out_of_order_arrivals", "job_latency")),
         (streams, ("stream_current_state", "stream_task_events", "stream_log_alarms", "stream_overdue",
-                   "status_monitor")),
+                   "status_monitor", "monitor_replay_equivalence")),
     )
     for name in names
 }

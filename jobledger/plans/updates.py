@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobledger.operators import updates as UP
 from jobledger.plans.profile import AS_OF
@@ -37,11 +38,20 @@ def upload_completion(spark: SparkSession, base: str, as_of=AS_OF, write: bool =
     return out["report"]
 
 
-def upload_cancellations(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Jobs to cancel because their upload completed for a package that was deleted meanwhile."""
+def upload_cancellations(spark: SparkSession, base: str, as_of=AS_OF, write: bool = True) -> DataFrame:
+    """Jobs to cancel because their upload completed for a package that was deleted meanwhile.
+
+    Each row names the report and the state that the cancellation replaces.  With ``write`` the rows to
+    append to the state log are written to a new run folder.
+    """
     ledger = read_ledger(spark, base, validate=False)
-    completed = UP.complete_uploads(ledger, read_table(spark, base, "upload_results"), as_of)["new_states"]
-    return UP.cancel_deleted_uploads(ledger, completed, read_table(spark, base, "packages"))
+    uploads = UP.complete_uploads(ledger, read_table(spark, base, "upload_results"), as_of)
+    gone = UP.cancel_deleted_uploads(ledger, uploads["new_states"], read_table(spark, base, "packages"))
+    if write:
+        rows = gone.select(*UP.state_row(*(F.col(c) for c in ("job_id", "state", "sent_at", "created_at"))))
+        write_tables(spark, "upload_cancellations", {"new_states": rows})
+    return gone.join(uploads["completed"].withColumnRenamed("new_state", "replaced_state"), "job_id").select(
+        "seq", "job_id", "organization_id", "package_id", "replaced_state", "state", "sent_at", "created_at")
 
 
 def quota_upsert(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
@@ -92,12 +102,14 @@ SELECT seq, job_id, outcome,
 FROM x
 """
 
-UPLOAD_CANCELLATIONS_SQL = "WITH done AS (" + UPLOAD_COMPLETION_SQL + r""")
-SELECT DISTINCT j.id AS job_id, j.organization_id, CAST(p.payload ->> '$.packageId' AS BIGINT) AS package_id,
+UPLOAD_CANCELLATIONS_SQL = "WITH done AS (" + UPLOAD_COMPLETION_SQL + r"""),
+one AS (SELECT lower(job_id) AS id, min(seq) AS seq, arg_min(new_state, seq) AS new_state FROM done
+        WHERE outcome = 'completed' GROUP BY 1)
+SELECT d.seq, j.id AS job_id, j.organization_id, CAST(p.payload ->> '$.packageId' AS BIGINT) AS package_id, d.new_state AS replaced_state,
        'CANCELLED' AS state, TIMESTAMPTZ '2024-03-29 00:00:00+00' AS sent_at,
        TIMESTAMPTZ '2024-03-29 00:00:00.000001+00' AS created_at
-FROM done d JOIN jobs j ON j.id = lower(d.job_id) JOIN payloads p ON p.id = j.payload_id
-WHERE d.outcome = 'completed' AND (p.payload ->> '$.packageId') IS NOT NULL
+FROM one d JOIN jobs j ON j.id = d.id JOIN payloads p ON p.id = j.payload_id
+WHERE (p.payload ->> '$.packageId') IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM packages k WHERE k.organization_id = j.organization_id
                   AND k.package_id = CAST(p.payload ->> '$.packageId' AS BIGINT))
 """

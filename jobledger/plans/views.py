@@ -134,6 +134,24 @@ def reported_jobs(spark: SparkSession, base: str) -> DataFrame:
     return V.look_up_jobs(read_table(spark, base, "jobs"), read_table(spark, base, "job_state"), ids)
 
 
+def job_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every id text that upload reports name: whether it is a job's, and that job as it stands."""
+    asked = read_table(spark, base, "upload_results").select(F.col("job_id").alias("requested_id")).distinct()
+    asked = asked.withColumn("_id", canonical_uuid(F.col("requested_id")))
+    found = V.look_up_jobs(read_table(spark, base, "jobs"), read_table(spark, base, "job_state"), asked.select(F.col("_id").alias("id")))
+    outcome = F.when(F.col("_id").isNull(), "invalid").when(F.col("id").isNull(), "not_found").otherwise("found")
+    return asked.join(found, F.col("_id") == F.col("id"), "left").select("requested_id", outcome.alias("outcome"), *found.columns)
+
+
+JOB_LOOKUP_SQL = "WITH " + CURRENT_STATE_CTE + r""",
+r AS (SELECT DISTINCT job_id AS requested_id, regexp_full_match(job_id,
+        '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') AS valid FROM upload_results),
+f AS (SELECT j.*, c.state FROM jobs j JOIN cur c ON c.job_id = j.id)
+SELECT requested_id, CASE WHEN NOT valid THEN 'invalid' WHEN f.id IS NULL THEN 'not_found' ELSE 'found' END AS outcome,
+       f.id, organization_id, user_id, payload_id, state, created_at, updated_at
+FROM r LEFT JOIN f ON valid AND f.id = lower(requested_id)
+"""
+
 REPORTED_JOBS_SQL = "WITH " + CURRENT_STATE_CTE + r"""
 SELECT j.id, j.organization_id, j.user_id, j.payload_id, c.state, j.created_at, j.updated_at
 FROM jobs j JOIN cur c ON c.job_id = j.id

@@ -2,10 +2,9 @@
 
 A job becomes overdue
 
-* RUNNING: ``stale_hours`` after its latest submission (or after the RUNNING event when no
-  submission was seen);
-* UPLOADING: ``stuck_minutes`` after the UPLOADING event, unless the job has already used up
-  ``max_retries`` uploads.
+* RUNNING: ``stale_hours`` after its latest submission; never without one;
+* UPLOADING: ``stuck_minutes`` after its first UPLOADING event, which later ones neither clear nor
+  postpone, unless the job has already used up ``max_retries`` uploads.
 
 Spark keeps each job's latest state, latest submission and number of uploads, whatever order
 the rows arrive in; no row is too late.  After each micro-batch the jobs in flight are
@@ -36,18 +35,19 @@ WAITING_SCHEMA = T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("emitted", T
 
 
 def latest_per_job(states: DataFrame) -> DataFrame:
-    """Per job: its latest state row, latest submission and number of uploads."""
+    """Per job: its latest state row, latest submission, and first and number of uploads."""
     return states.groupBy("job_id").agg(
         F.max(F.struct("sent_at", "created_at", "id", "state")).alias("last"),
         F.max(F.when(F.col("state") == "SUBMITTED", F.col("sent_at"))).alias("submitted"),
+        F.min(F.when(F.col("state") == "UPLOADING", F.col("sent_at"))).alias("first_upload"),
         F.count(F.when(F.col("state") == "UPLOADING", 1)).alias("uploads"))
 
 
 def with_deadline(jobs: DataFrame, stale_hours: float = 12, stuck_minutes: float = 30,
                   max_retries: int = 10) -> DataFrame:
     """When each job of ``latest_per_job`` is overdue; null if it is not waiting for anything."""
-    running, sent = F.col("last.state") == "RUNNING", F.col("last.sent_at")
-    since = F.when(running, F.coalesce("submitted", sent)).otherwise(sent)
+    running = F.col("last.state") == "RUNNING"
+    since = F.when(running, F.col("submitted")).otherwise(F.col("first_upload"))
     seconds = F.when(running, stale_hours * 3600).when(
         (F.col("last.state") == "UPLOADING") & (F.col("uploads") <= max_retries), stuck_minutes * 60)
     overdue_at = since + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -10,6 +10,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from jobledger.operators import watchdog as WD
+from jobledger.operators.views import job_view
 from jobledger.sources.ledger import SCHEMAS
 from jobledger.streaming import monitor as MO
 from jobledger.streaming import overdue as OV
@@ -112,3 +114,18 @@ def test_overdue_timers_flag_jobs_first_seen_late(spark, max_files):
 def test_batches_of_a_missing_table_read_as_empty(spark):
     folder = "file://" + tempfile.mkdtemp(prefix="streams-")
     assert OV.read_overdue(spark, folder).isEmpty()
+
+
+def test_overdue_jobs_are_the_stale_and_the_stuck_ones(spark):
+    """One made-up log, judged by the timers and by the sweep's checks at the same time."""
+    rows = [state(1, "SUBMITTED", 0), state(1, "RUNNING", 1), state(2, "RUNNING", 1),  # job 2 was never submitted
+            state(3, "UPLOADING", 0), state(3, "UPLOADING", 14 * 60 - 5),  # sent again lately
+            state(4, "UPLOADING", 14 * 60 - 20), state(5, "SUBMITTED", 13 * 60), state(5, "RUNNING", 0),
+            *[state(6, "UPLOADING", n) for n in range(11)], state(7, "AVAILABLE", 14 * 60 + 10)]
+    source = tempfile.mkdtemp(prefix="states-")
+    log = spark.createDataFrame(rows, SCHEMAS["job_state"])
+    log.coalesce(1).write.parquet(os.path.join(source, "a"))
+    jobs, clock = spark.createDataFrame([job(n) for n in range(1, 8)], SCHEMAS["jobs"]), T0 + timedelta(hours=14)
+    expected = [(r.id, "RUNNING") for r in WD.stale_jobs(job_view(jobs, log), clock).collect()]
+    expected += [(r.job_id, "UPLOADING") for r in WD.stuck_jobs(jobs, log, clock).collect()]
+    assert run_overdue(spark, source) == sorted(expected) == [(jid(1), "RUNNING"), (jid(3), "UPLOADING")]
