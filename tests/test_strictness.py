@@ -50,10 +50,10 @@ def test_ids_with_a_line_break_are_not_ids(spark):
 
 
 def test_channels_must_be_a_list(spark):
-    texts = ['{"channels": ["a", "b"]}', '{"channels": []}', '{"channels": "[x"}', '{"channels": null}', "{}"]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse("t").alias("p"))
-    found = rows.select(channels_is_list(rows.p), channels_count(rows.p)).collect()
-    assert [tuple(r) for r in found] == [(True, 2), (True, 0), (False, None), (False, None), (False, None)]
+    texts = ['{"channels": ["a", "b"]}', '{"channels": []}', '{"channels": "[x"}', '{"channels": null}', "{}", '{"channels": "[1]"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse("t").alias("p"))
+    found = rows.select(channels_is_list(rows.t, rows.p), channels_count(rows.t, rows.p)).collect()
+    assert [tuple(r) for r in found] == [(True, 2), (True, 0), (False, None), (False, None), (False, None), (False, None)]
 
 
 def test_tasks_without_variables_are_errors(spark):
