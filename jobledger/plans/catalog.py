@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from jobledger.plans import (audit, events, history, incremental, launch, maintenance, packages, scheduling, streams, updates, views,
-                             watchdog)
+from jobledger.plans import (audit, events, history, incremental, launch, maintenance, outcomes, packages, scheduling, streams, updates,
+                             views, watchdog)
 
 JOBS = {
     name: getattr(module, name)
@@ -23,6 +23,7 @@ JOBS = {
         (watchdog, ("stale_jobs", "aged_tasks", "task_payloads", "reconcile_jobs", "orphan_tasks", "correction_events",
                     "stuck_uploads", "resend_uploads", "watchdog_sweep")),
         (history, ("org_concurrency", "fairness_audit")),
+        (outcomes, ("failure_profile", "failure_timeline", "time_to_ready", "daily_backlog", "staging_cleanup")),
         (incremental, ("incremental_ledger",)),
         (maintenance, ("ledger_refresh", "ledger_backfill", "launch_stamps", "manifest_audit")),
         (audit, ("log_alarms", "alarm_impact", "arrival_lag_quantiles", "state_log_dedup", "out_of_order_arrivals", "job_latency")),
