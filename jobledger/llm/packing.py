@@ -1,8 +1,8 @@
 """Packing of token pieces into sequences of fixed length, with exact fits first.
 
 Only how many pieces there are of each length matters for the plan, so the plan is made from
-that short table.  Gaps are first filled exactly: by one piece, by two or by three whose
-lengths add up to the gap, as long as such pieces last.  What remains goes to the fullest
+that short table.  Gaps are first filled exactly: an index of sums finds one, two or three
+lengths that add up to the gap, as long as such pieces last.  What remains goes to the fullest
 sequence that still has room.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,63 +19,82 @@ from jobledger.llm.storage import keep, small_batches
 from jobledger.llm.tokens import encoder
 
 
-def _exact_fit(left: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
-    """One to ``most`` (at most three) available lengths that add up to ``gap``, long ones first."""
-    if most and left[gap]:
-        return (gap,)
+class SumIndex:
+    """One to three available lengths that add up to a gap.
 
-    def pair(total: int) -> tuple[int, int] | None:
-        low = np.arange(1, total // 2 + 1)
-        fits = np.flatnonzero((left[low] > 0) & (left[total - low] > (low * 2 == total)))
-        return (total - int(low[fits[0]]), int(low[fits[0]])) if len(fits) else None
+    Pairs are filed by their sum, the most plentiful last; a triple is one more length and a
+    pair of what it leaves.  Pieces only get fewer, so what has run out is passed over once and
+    never looked at again.
+    """
 
-    if most > 1 and (found := pair(gap)):
-        return found
-    for longest in range(gap - 2, (gap - 1) // 3, -1) if most > 2 else ():
-        if left[longest]:
-            left[longest] -= 1
-            found = pair(gap - longest)
-            left[longest] += 1
-            if found:
-                return (longest, *found)
-    return None
+    def __init__(self, counts: dict[int, int], capacity: int):
+        self.left = [counts.get(length, 0) for length in range(capacity + 1)]
+        self.lengths = [length for length in range(capacity, 0, -1) if self.left[length]]
+        self.pairs: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+        for at, long in enumerate(self.lengths):
+            for short in self.lengths[at:]:
+                if long + short < capacity:
+                    self.pairs[long + short].append((long, short))
+        for found in self.pairs:
+            found.sort(key=lambda pair: -min(self.left[pair[0]], self.left[pair[1]]))
+        self._ahead: dict[int, tuple[tuple[int, ...] | None, Iterator[tuple[int, ...]]]] = {}
+
+    def _combinations(self, gap: int) -> Iterator[tuple[int, ...]]:
+        yield (gap,)
+        yield from self.pairs[gap]
+        for longest in self.lengths:
+            for pair in self.pairs[gap - longest] if 0 < gap - longest <= 2 * longest else ():
+                if not self.left[longest]:
+                    break
+                if pair[0] <= longest:
+                    yield (longest, *pair)
+
+    def times(self, lengths: tuple[int, ...]) -> int:
+        """How many sequences of these lengths the pieces left allow."""
+        return min(self.left[x] // lengths.count(x) for x in lengths)
+
+    def fill(self, length: int, gap: int) -> tuple[int, ...] | None:
+        """``length`` and what fills the ``gap`` beside it exactly."""
+        current, more = self._ahead.get(gap) or (None, self._combinations(gap))
+        while current is None or not self.times((length, *current)):
+            current = next(more, None)
+            if current is None:
+                break
+        self._ahead[gap] = current, more
+        return current and (length, *current)
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Sequences as (lengths in order, how many such sequences); uses every piece once.
 
-    Triples that fit exactly can use up the short pieces that long ones need later, so the
-    shortest of the plans with up to three, two, one and no piece per exact gap is taken.
+    Exact fits of rare lengths can use up the pieces that others need later.  So plans are made
+    that hold back up to 0, 1, 2, 4, 8 or all pieces of each length from them, and the shortest
+    is taken; of equally short ones, that which holds back least.
     """
-    plans = [_plan(counts, capacity, most) for most in (3, 2, 1, 0)]
+    plans = [_plan(counts, capacity, held) for held in (0, 1, 2, 4, 8, max(counts.values(), default=0))]
     return min(plans, key=lambda sequences: sum(times for _, times in sequences))
 
 
-def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
-    left = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    done: list[tuple[tuple[int, ...], int]] = []
-    open_by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = {}
-    if left[capacity]:
-        done.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
-    for length in range(capacity - 1, 0, -1):
-        while left[length]:
-            left[length] -= 1
-            found = _exact_fit(left, capacity - length, most)
-            left[length] += 1
-            if not found:
-                break
-            lengths = (length, *found)
-            used = {x: lengths.count(x) for x in lengths}
-            times = int(min(left[x] // n for x, n in used.items()))
-            for x, n in used.items():
-                left[x] -= n * times
+def _plan(counts: dict[int, int], capacity: int, held: int) -> list[tuple[tuple[int, ...], int]]:
+    done = [((capacity,), counts[capacity])] if counts.get(capacity) else []
+    rest = {length: min(count, held) for length, count in counts.items() if length < capacity}
+    index = SumIndex({length: counts[length] - kept for length, kept in rest.items()}, capacity)
+    for length in index.lengths:
+        while index.left[length] and (lengths := index.fill(length, capacity - length)):
+            times = index.times(lengths)
+            for x in lengths:
+                index.left[x] -= times
             done.append((lengths, times))
-        rest = int(left[length])
-        left[length] = 0
-        while rest:  # best fit: the smallest gap that is large enough
+        rest[length] += index.left[length]
+        index.left[length] = 0
+    return done + _best_fit(rest, capacity)
+
+
+def _best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Long pieces first, each into the fullest sequence that has room for it."""
+    open_by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    for length, rest in sorted(counts.items(), reverse=True):
+        while rest:
             gap = min((g for g in open_by_gap if g >= length), default=None)
             if gap is None:
                 each = capacity // length
@@ -92,7 +110,7 @@ def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[
                 del open_by_gap[gap]
             open_by_gap.setdefault(gap - length, []).append(((*lengths, length), times))
             rest -= times
-    return done + [group for groups in open_by_gap.values() for group in groups]
+    return [group for groups in open_by_gap.values() for group in groups]
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
@@ -129,7 +147,8 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         "_rank", F.col("_before") + F.col("_number"))
     fits = (numbered["_length"] == slots["_length"]) & F.col("_rank").between(F.col("_from"), F.col("_to") - 1)
     return numbered.join(slots, fits, "left").select(
-        *[numbered[c] for c in pieces.columns if c not in ("sequence_id", "offset")], (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
+        *[numbered[c] for c in pieces.columns if c not in ("sequence_id", "offset")],
+        (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
         F.col("_offset").alias("offset"))
 
 

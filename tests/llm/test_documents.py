@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
 import tempfile
 import zlib
 
@@ -220,6 +221,31 @@ def test_packing_plan_uses_all_pieces():
     assert sum(t for _, t in sequences) <= 1.01 * max(fewest(counts, 100, k) for k in range(51)) + 1
 
 
+def test_packing_fills_gaps_exactly():
+    """Every sequence can be filled by a pair beside its longest piece; best fit alone needs seven more."""
+    counts = {43: 20, 39: 20, 37: 40, 36: 20, 29: 20, 28: 20, 27: 20, 24: 20}
+    sequences = packing.plan(counts, 100)
+    assert sum(times for _, times in sequences) == 60 and {sum(lengths) for lengths, _ in sequences} == {100}
+    assert packing.SumIndex({50: 1, 20: 2, 10: 1}, 100).fill(50, 50) == (50, 20, 20, 10)
+    assert packing.SumIndex({50: 1, 20: 1, 10: 3}, 100).fill(50, 50) is None
+
+
+def test_packing_checksums_and_starts_equal_those_of_whole_texts(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    docs = ODD + [prose(n) for n in (1, 40, 300)]
+    found = {}
+    for r in packing.pack(packing.token_pieces(table(spark, docs), path, 64, 2, with_ids=False), 64).collect():
+        found[r.doc_id, r.piece] = r.start, r.length, r.ids_crc32
+    whole, expected = Tokenizer.from_file(path), {}
+    whole.encode_special_tokens = True
+    for doc, text in enumerate(docs):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
+        for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            expected[doc, piece] = a, b - a, zlib.crc32(struct.pack(f"<{b - a}I", *ids[a:b]))
+    assert found == expected
+
+
 def fewest(counts, capacity, k):
     """A lower bound: pieces over half the capacity never share, and those under k are left out."""
     large = {n: c for n, c in counts.items() if n > capacity - k}
