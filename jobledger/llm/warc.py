@@ -79,8 +79,11 @@ def parse_record(record: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
-def read_frames(source: BinaryIO) -> Iterator[bytes]:
-    """Each record of an archive, decompressed with the dictionary from its leading frame."""
+def read_frames(source: BinaryIO) -> Iterator[bytes | None]:
+    """Each record of an archive, decompressed with the dictionary from its leading frame.
+
+    A damaged record gives None (several in a row give one), and reading goes on at the next frame.
+    """
     held = source.read(8)
     dictionary = None
     if len(held) == 8 and struct.unpack("<I", held[:4])[0] == DICTIONARY_FRAME:
@@ -88,17 +91,26 @@ def read_frames(source: BinaryIO) -> Iterator[bytes]:
         if raw.startswith(ZSTD_MAGIC):  # it may be compressed itself
             raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
         dictionary, held = zstandard.ZstdCompressionDict(raw), b""
-    decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
+    decompressor, lost = zstandard.ZstdDecompressor(dict_data=dictionary), False
     while held := held or source.read(_CHUNK):
-        frame, parts = decompressor.decompressobj(), []
-        while held:
-            parts.append(frame.decompress(held))
-            held = frame.unused_data if frame.eof else source.read(_CHUNK)
-            if frame.eof:
-                break
-        if not frame.eof:
-            raise ValueError("the archive ends inside a record")
-        yield b"".join(parts)
+        frame, read, parts = decompressor.decompressobj(), [], []
+        try:
+            while held and not frame.eof:
+                read.append(held)
+                parts.append(frame.decompress(held))
+                held = frame.unused_data if frame.eof else source.read(_CHUNK)
+        except zstandard.ZstdError:
+            pass
+        if frame.eof:
+            lost = False
+            yield b"".join(parts)
+            continue
+        if not lost:
+            yield None
+        lost, held = True, b"".join(read)[1:]
+        while (start := held.find(ZSTD_MAGIC)) < 0 and (more := source.read(_CHUNK)):
+            held = held[-len(ZSTD_MAGIC) + 1:] + more
+        held = held[start:] if start >= 0 else b""
 
 
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
@@ -160,7 +172,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload", "error"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary(), pa.string()]
 
-    def parsed(record: bytes) -> dict:
+    def parsed(record: bytes | None) -> dict:
+        if record is None:
+            return {"error": "damaged record"}
         try:
             return parse_record(record)
         except ValueError as problem:
@@ -182,7 +196,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                                 yield batch_of(rows)
                                 rows = []
                     except (ValueError, zstandard.ZstdError) as problem:
-                        rows.append({"error": f"unreadable from here on: {problem}"})
+                        rows.append({"error": f"unreadable dictionary: {problem}"})
                 yield batch_of(rows)
 
     return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
+import re
+import struct
 import tempfile
 
 import numpy as np
+import pytest
 
 from jobledger.llm import url_rules, vector_links, warc
 
@@ -32,6 +36,25 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark.createDataFrame([(cut,)], "path string")).where("error is not null").count() == 1
 
 
+@pytest.mark.parametrize("at", [0, 1, 4, 5, 9, 40, -2])
+def test_a_damaged_record_costs_only_itself(spark, at):
+    """One byte of the eighth of 20 made-up records is changed on purpose."""
+    pages = spark.createDataFrame([(i, "http://a.example/", f"<p>{i}</p>" * 99 * i) for i in range(20)], "page_id bigint, url string, html string")
+    path = warc.write_archives(pages.coalesce(1), tempfile.mkdtemp(prefix="archives-")).first().path
+    with open(path.removeprefix("file:"), "rb") as source:
+        whole = bytearray(source.read())
+    head = 8 + struct.unpack("<I", whole[4:8])[0]
+    starts = [m.start() for m in re.finditer(re.escape(warc.ZSTD_MAGIC), whole) if m.start() >= head]
+    assert len(starts) == 20
+    whole[(starts[7] if at >= 0 else starts[8]) + at] ^= 0x55
+    damaged = os.path.join(tempfile.mkdtemp(prefix="archives-"), "damaged.warc.zst")
+    with open(damaged, "wb") as sink:
+        sink.write(whole)
+    rows = warc.read_archives(spark.createDataFrame([(damaged,)], "path string")).collect()
+    assert len(rows) == 20 and sum(r.error is not None for r in rows) == 1
+    assert len({r.page_id for r in rows if r.error is None}) == 19
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("example.com", "/en/a/b", "block"), ("net", "/es/", "block"), (None, "/", "block")]
