@@ -25,7 +25,7 @@ JOBS = {
         (history, ("org_concurrency", "fairness_audit")),
         (outcomes, ("failure_profile", "failure_timeline", "time_to_ready", "daily_backlog", "staging_cleanup")),
         (incremental, ("incremental_ledger",)),
-        (maintenance, ("ledger_refresh", "ledger_backfill", "launch_stamps", "manifest_audit")),
+        (maintenance, ("ledger_refresh", "ledger_backfill", "ledger_recovery", "launch_stamps", "manifest_audit")),
         (audit, ("log_alarms", "alarm_impact", "arrival_lag_quantiles", "state_log_dedup", "out_of_order_arrivals", "job_latency")),
         (streams, ("stream_current_state", "stream_task_events", "stream_log_alarms", "stream_overdue",
                    "status_monitor", "monitor_replay_equivalence")),
