@@ -13,6 +13,7 @@ from jobledger.operators.alarms import JOB_IN_LINE
 from jobledger.operators.events import TASK_EVENT_SCHEMA, decode_task_events, match_task_events
 from jobledger.operators.manifests import attach_payloads
 from jobledger.operators.views import current_state, states_of
+from jobledger.session import cut_lineage
 
 UNFINISHED = ("UPLOADING", "AVAILABLE", *IN_MOTION)
 #: How a whole number is written in a message, as a JSON number or as text.
@@ -31,8 +32,8 @@ def failure_profile(raw: DataFrame, jobs: DataFrame, states: DataFrame, payloads
     code = first.getField("exitCode")
     once = failed.select("job_id", "payload_id", "sent_at", F.when(code.rlike(WHOLE_NUMBER), code.try_cast("bigint")).alias("exit_code")).distinct()
     # One row per job and exit code before payloads are looked up and parsed.
-    per_job = once.groupBy("job_id", "payload_id", "exit_code").agg(
-        F.count(F.lit(1)).alias("failures"), F.min("sent_at").alias("first_failed"), F.max("sent_at").alias("last_failed"))
+    per_job = cut_lineage(once.groupBy("job_id", "payload_id", "exit_code").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("sent_at").alias("first_failed"), F.max("sent_at").alias("last_failed")))
     now = current_state(states_of(states, per_job.select(F.col("job_id").alias("id")))).select("job_id", (F.col("state") == "SUCCEEDED").alias("recovered"))
     known = attach_payloads(per_job, payloads).where("payload_error is null").join(now, "job_id", "left")
     return known.groupBy("kind", F.get_json_object("payload", "$.fileType").alias("file_type"), "exit_code").agg(
@@ -117,7 +118,7 @@ def staging_cleanup(jobs: DataFrame, states: DataFrame, payloads: DataFrame) ->
     """
     files = F.from_json("payload", "files array<string>").getField("files")
     named = payloads.select(F.col("id").alias("payload_id"), F.col("kind").isin("workflow", "append").alias("imports"),
-                            F.array_distinct(files).alias("files")).where("size(files) > 0")
+                            F.array_distinct(files).alias("files"))
     now = current_state(states).select("job_id", "state", "sent_at")
     j = jobs.select(F.col("id").alias("job_id"), "payload_id").join(named, "payload_id").join(now, "job_id", "left")
     open_job = F.col("state").isNull() | is_in(F.col("state"), UNFINISHED)
@@ -146,7 +147,7 @@ def failure_timeline(jobs: DataFrame, states: DataFrame, attempts: DataFrame, ra
             .union(record(decode_task_events(raw).where("error is null"), "sent_at", "message", "state"))
             .union(record(logs.withColumn("job_id", F.explode(ids)), "ts", "log", "message"))
             .join(failed, "job_id", "left_semi").union(record(manifests.join(filed, "address"), "stored_at", "manifest", "address")))
-    entries = told.groupBy("job_id", "at", "source", "entry").agg(F.count(F.lit(1)).alias("copies"))
+    entries = cut_lineage(told.groupBy("job_id", "at", "source", "entry").agg(F.count(F.lit(1)).alias("copies")))
     instants = entries.groupBy("job_id", "at").agg(F.count(F.lit(1)).alias("own"))
     places = running(instants.withColumn("upto", F.col("own")), ["job_id"], ["at"], sums=["upto"]).select(
         "job_id", "at", (F.col("upto") - F.col("own") + 1).alias("position"))
