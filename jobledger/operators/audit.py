@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.functions.ranking import rank_within
+from jobledger.functions.ranking import global_rank
+from jobledger.functions.running import running
 from jobledger.functions.states import TERMINAL, is_in
 from jobledger.session import cut_lineage
 
@@ -49,40 +50,32 @@ def out_of_order_arrivals(states: DataFrame) -> DataFrame:
        each level 0..log2(ranks) (the element side);
     2. the ranks above r are covered, at each level, by at most one block: the right
        sibling of r's ancestor when that ancestor is a left child (the probe side);
-    3. for a probe, the elements of its block that arrived strictly earlier are its
-       rank among block rows by (arrival, probes first) minus its rank among the
-       block's probes; summed over levels this is ``overtaken_by``.
+    3. for a probe, the elements of its block that arrived strictly earlier are the
+       running count of elements by (arrival, probes first); summed over levels this
+       is ``overtaken_by``.
 
-    All ranks are computed with ``rank_within`` (a global sort), so even the top
-    block of the busiest job is split over many tasks.  Work is ``O(n log n)`` rows.
+    Ranks and counts come from global sorts, so even the top block of the busiest
+    job is split over many tasks.  Work is ``O(n log n)`` rows, which therefore carry
+    numbers instead of the ids of jobs and rows.
     """
     s = states.select(F.col("id").alias("state_id"), "job_id", "state", "sent_at", "created_at",
                       F.unix_micros("sent_at").alias("_sent"), F.unix_micros("created_at").alias("_arr"))
-    times = rank_within(s.select("job_id", "_sent").distinct(), ["job_id"], ["_sent"], "_r")
-    times = times.select("job_id", "_sent", (F.col("_r") - 1).alias("_rank"))
-    levels = times.groupBy("job_id").agg(F.max("_rank").alias("_top")).select(
-        "job_id", "_top", F.when(F.col("_top") > 0, F.ceil(F.log2(F.col("_top") + 1))).otherwise(F.lit(0))
-        .cast("int").alias("_levels"))
-    ranked = (s.join(times, ["job_id", "_sent"], "inner").join(levels, "job_id", "inner")
-              .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.col("_levels"))))
-              .withColumn("_anc", F.expr("shiftright(_rank, _lvl)")))
-    # Read twice below (element side and probe side): computed once.
-    ranked = cut_lineage(ranked.select("state_id", "job_id", "_arr", "_lvl", "_anc", "_top"))
-    # Probes only ever target right siblings (odd blocks), so only odd blocks need
-    # their elements; a probe whose block starts above the job's top rank is empty.
-    elements = ranked.where(F.col("_anc") % 2 == 1).select(
-        "job_id", "_lvl", F.col("_anc").alias("_blk"), "_arr", F.lit(1).alias("_elem"), "state_id")
-    block_start = F.expr("shiftleft(_anc + 1, _lvl)")
-    probes = ranked.where((F.col("_anc") % 2 == 0) & (block_start <= F.col("_top"))).select(
-        "job_id", "_lvl", (F.col("_anc") + 1).alias("_blk"), "_arr", F.lit(0).alias("_elem"), "state_id")
-    block = ["job_id", "_lvl", "_blk"]
-    among_all = rank_within(elements.unionByName(probes), block, ["_arr", "_elem", "state_id"], "_all")
-    among_all = among_all.where(F.col("_elem") == 0).select(*block, "state_id", "_all")
-    among_probes = rank_within(probes, block, ["_arr", "state_id"], "_own")
-    counted = among_all.join(among_probes.select(*block, "state_id", "_own"), block + ["state_id"], "inner")
-    totals = (counted.groupBy("state_id").agg(F.sum(F.col("_all") - F.col("_own")).alias("overtaken_by"))
-              .where(F.col("overtaken_by") > 0))
-    return s.join(totals, "state_id", "inner").select(
+    times = global_rank(s.select("job_id", "_sent").distinct(), ["job_id", "_sent"], "_place")
+    # A job's first place is its number.  A job whose events all have one time has no later ones.
+    jobs = times.groupBy("job_id").agg(F.min("_place").alias("_job"), (F.max("_place") - F.min("_place")).alias("_top")).where("_top > 0")
+    rows = cut_lineage(s.join(times, ["job_id", "_sent"]).join(jobs, "job_id").withColumn("_rank", F.col("_place") - F.col("_job"))
+                       .drop("_sent", "_place").withColumn("_number", F.monotonically_increasing_id()))
+    filed = rows.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.length(F.bin("_top")) - 1))).withColumn(
+        "_anc", F.expr("shiftright(_rank, _lvl)"))
+    # Odd blocks are right siblings: their rows are elements.  Rows of even ones probe the block to the
+    # right, unless it starts above the job's top rank.
+    is_element = F.col("_anc") % 2 == 1
+    filed = filed.where(is_element | (F.expr("shiftleft(_anc + 1, _lvl)") <= F.col("_top"))).select(
+        "_job", "_lvl", F.when(is_element, F.col("_anc")).otherwise(F.col("_anc") + 1).alias("_blk"), "_arr",
+        is_element.cast("bigint").alias("_elem"), "_number")
+    counted = running(filed.withColumn("_earlier", F.col("_elem")), ["_job", "_lvl", "_blk"], ["_arr", "_elem", "_number"], sums=["_earlier"])
+    totals = counted.where("_elem = 0 and _earlier > 0").groupBy("_number").agg(F.sum("_earlier").alias("overtaken_by"))
+    return rows.join(totals, "_number").select(
         "state_id", "job_id", "state", "sent_at", "created_at", F.col("overtaken_by").cast("bigint"))
 
 

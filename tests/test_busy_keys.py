@@ -42,3 +42,12 @@ def test_rows_that_look_elsewhere_are_spread(spark, plain_shuffles):
     assert largest_share(found) < 0.3
     assert {(r["source"], r["payload_error"]): r["count"] for r in found.groupBy("source", "payload_error").count().collect()} == {
         ("ledger", None): 1, ("ledger", "unknown payload"): 499, ("manifest", "no stored manifest"): 499, ("manifest", "undecodable manifest"): 1}
+
+
+def test_arrivals_are_counted_on_numbers(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(AU, "running", lambda df, *a, real=AU.running, **b: counted.append(df) or real(df, *a, **b))
+    late = [state(1, "RUNNING", 0, created=9), state(1, "SENT", 1, created=1), state(1, "LOST", 2, created=2), state(1, "FAILED", 2, created=9)]
+    found = AU.out_of_order_arrivals(frame(spark, "job_state", late)).collect()
+    assert [(r["state"], r["overtaken_by"]) for r in found] == [("RUNNING", 2)]
+    assert {kind for _, kind in counted[0].dtypes} <= {"int", "bigint"}
