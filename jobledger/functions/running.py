@@ -29,19 +29,20 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], sums: S
     place = F.struct(*order_by)
     edges = rows.groupBy(*share).agg(
         *[F.sum(c).alias(f"_sum_{c}") for c in sums], *[F.max(c).alias(f"_max_{c}") for c in maxima],
-        F.min(F.struct(place.alias("_place"), *following)).alias("_first"), F.max(F.struct(place.alias("_place"), *preceding)).alias("_last"))
+        *([F.min(F.struct(place.alias("_place"), *following)).alias("_first")] if following else []),
+        *([F.max(F.struct(place.alias("_place"), *preceding)).alias("_last")] if preceding else []), F.count(F.lit(1)).alias("_size"))
     # At most one row per partition and group.
     across = Window.partitionBy(*keys).orderBy("_part")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     edges = edges.select(
-        *[F.col(k).alias(f"_of_{k}") for k in share],
+        *[F.col(k).alias(f"_of_{k}") for k in share], F.col("_size").alias("_rows"),
         *[F.sum(f"_sum_{c}").over(before).alias(f"_sum_{c}") for c in sums],
         *[F.max(f"_max_{c}").over(before).alias(f"_max_{c}") for c in maxima],
         *[F.lead(f"_first.{c}").over(across).alias(f"_next_{c}") for c in following],
         *[F.lag(f"_last.{c}").over(across).alias(f"_previous_{c}") for c in preceding])
     here = rows.select(
         "*", *[F.sum(c).over(inside).alias(f"_own_{c}") for c in sums], *[F.max(c).over(inside).alias(f"_own_{c}") for c in maxima],
-        F.row_number().over(inside).alias("_row"), F.count(F.lit(1)).over(Window.partitionBy(*share)).alias("_rows"),
+        F.row_number().over(inside).alias("_row"),
         *[F.lead(c).over(inside).alias(f"_lead_{c}") for c in following], *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in preceding])
     joined = here.join(edges, [here[k] == edges[f"_of_{k}"] for k in share])
     total = {c: F.coalesce(F.col(f"_own_{c}") + F.col(f"_sum_{c}"), f"_own_{c}", f"_sum_{c}") for c in sums}

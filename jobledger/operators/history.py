@@ -91,10 +91,10 @@ def fairness_audit(jobs: DataFrame, states: DataFrame) -> DataFrame:
 
     times = rank_within(steps.select("organization_id", "launch").distinct(), ["organization_id"], ["launch"], "rank").withColumn(
         "rank", F.col("rank") - 1)
-    levels = times.groupBy("organization_id").agg(F.bin(F.max("rank")).alias("_bits")).select(
-        "organization_id", F.sequence(F.lit(0), F.length("_bits") - 1).alias("levels"))
-    ranked = steps.join(times, ["organization_id", "launch"]).join(levels, "organization_id")
-    filed = ranked.withColumn("level", F.explode("levels")).withColumn("block", F.expr("shiftright(rank, level)"))
+    # One number per organization goes to every task: joined by key, the largest organization would be one task's.
+    top = times.groupBy("organization_id").agg((F.length(F.bin(F.max("rank"))) - 1).alias("top"))
+    ranked = steps.join(times, ["organization_id", "launch"]).join(F.broadcast(top), "organization_id")
+    filed = ranked.withColumn("level", F.explode(F.sequence(F.lit(0), "top"))).withColumn("block", F.expr("shiftright(rank, level)"))
     pieces = filed.where("waiting > 0 and block % 2 = 0").select("organization_id", "level", "block", F.explode(F.array(
         F.struct("at", F.lit(1).alias("n")), F.struct(F.col("next_at").alias("at"), F.lit(-1).alias("n")))).alias("p")).where(
         "p.at is not null").select("organization_id", "level", "block", "p.at", F.col("p.n").cast("bigint").alias("n"))

@@ -44,6 +44,14 @@ def test_rows_that_look_elsewhere_are_spread(spark, plain_shuffles):
         ("ledger", None): 1, ("ledger", "unknown payload"): 499, ("manifest", "no stored manifest"): 499, ("manifest", "undecodable manifest"): 1}
 
 
+def test_fairness_does_not_shuffle_by_organization_alone(spark, plain_shuffles, capsys):
+    book = ledger(spark, jobs=[job(1), job(2, user=2)], states=[state(1, "AVAILABLE", 0), state(1, "SUBMITTED", 5), state(2, "AVAILABLE", 1)])
+    audit = fairness_audit(book["jobs"], book["job_state"])
+    audit.explain()
+    assert "BroadcastHashJoin [organization_id" in capsys.readouterr().out
+    assert [r["passed_over"] for r in audit.collect()] == [0]
+
+
 def test_arrivals_are_counted_on_numbers(spark, monkeypatch):
     counted = []
     monkeypatch.setattr(AU, "running", lambda df, *a, real=AU.running, **b: counted.append(df) or real(df, *a, **b))
