@@ -32,18 +32,18 @@ def event_rejects(spark: SparkSession, base: str, write: bool = True) -> DataFra
     """Dead-letter table of messages that cannot be decoded or matched to a job.
 
     With ``write`` the dead letters and the accepted events are both written to a
-    new run folder (the classification is computed once for both), and the written
+    new run folder (the messages are decoded once for both), and the written
     dead letters are returned.
     """
-    classified = _classified(spark, base)
     if not write:
-        return EV.event_rejects(classified)
-    classified = classified.persist()
+        return EV.event_rejects(_classified(spark, base))
+    decoded = EV.decode_task_events(read_raw_events(spark, base), keep_body=True).persist()
     try:
+        classified = EV.match_task_events(decoded, read_table(spark, base, "jobs"), persisted=True)
         folder = write_tables(spark, "event_rejects", {"rejects": EV.event_rejects(classified),
                                                        "accepted": EV.accepted_events(classified)})
     finally:
-        classified.unpersist()
+        decoded.unpersist()
     return spark.read.parquet(table_path(folder, "rejects"))
 
 

@@ -35,6 +35,22 @@ def largest_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_messages_of_a_busy_job_are_spread(spark, plain_shuffles):
+    # Made-up decoded messages: most of job 1, some without a job, some of an unknown one.
+    kind = F.col("id") % 10
+    decoded = spark.range(60_000).select(
+        F.col("id").cast("string").alias("message_id"), F.lit(ts(1)).alias("received_at"),
+        F.when(kind == 0, F.lit(None)).when(kind == 1, F.lit(jid(9))).otherwise(F.lit(jid(1))).alias("job_id"), F.lit("RUNNING").alias("state"),
+        F.lit("t").alias("task_arn"), F.lit("c").alias("cluster_arn"), F.lit(ts(0)).alias("sent_at"), F.lit("m").alias("manifest_uri"),
+        F.when(kind == 0, "undecodable body").alias("error")).persist()
+    jobs = frame(spark, "jobs", [job(1), job(2)])
+    even = match_task_events(decoded, jobs, persisted=True)
+    assert "body" not in even.columns and largest_share(even) < 0.5
+    assert {r["stage"]: r["count"] for r in even.groupBy("stage").count().collect()} == {"accepted": 48_000, "decode": 6_000, "resolve": 6_000}
+    assert accepted_events(even).exceptAll(accepted_events(match_task_events(decoded, jobs))).isEmpty()
+    decoded.unpersist()
+
+
 def test_rows_that_look_elsewhere_are_spread(spark, plain_shuffles):
     rows = spark.range(1_000).select(F.format_string("job-%d", "id").alias("job_id"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("payload_id"))
     stored = frame(spark, "stored_manifests", [("jobs/job-1/manifest.json", ts(0), "{}")])
