@@ -81,7 +81,7 @@ def refresh(ledger: dict[str, DataFrame], feeds: dict[str, DataFrame], as_of, ma
         return new
 
     def apply(events: DataFrame, step: int) -> None:
-        applied = apply_events(now, events, as_of)
+        applied = apply_events(now, events, as_of, cut_lineage)
         jobs, quotas = cut_lineage(applied["jobs"]), cut_lineage(applied["organization_quota"])
         append(applied["new_states"], step)
         now.update(jobs=jobs, organization_quota=quotas)

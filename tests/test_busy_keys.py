@@ -75,3 +75,11 @@ def test_arrivals_are_counted_on_numbers(spark, monkeypatch):
     found = AU.out_of_order_arrivals(frame(spark, "job_state", late)).collect()
     assert [(r["state"], r["overtaken_by"]) for r in found] == [("RUNNING", 2)]
     assert {kind for _, kind in counted[0].dtypes} <= {"int", "bigint"}
+
+
+def test_applied_events_are_computed_once(spark):
+    kept = []
+    book = ledger(spark, jobs=[job(1)], states=[state(1, "AVAILABLE", 0)])
+    events = spark.createDataFrame([(jid(1), "RUNNING", ts(3), "t", "c")], "job_id string, state string, sent_at timestamp, task_arn string, cluster_arn string")
+    applied = apply_events(book, events, ts(5), lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    assert [df.count() for df in kept] == [1, 1] and applied["summary"].count() == 1
