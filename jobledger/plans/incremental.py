@@ -41,7 +41,7 @@ def apply_in_batches(spark: SparkSession, base: str, batches: int) -> KeyedLedge
     for n, (low, high) in enumerate(zip(edges, edges[1:])):
         part = messages if low is None else messages.where(received > low)
         part = part if high is None else part.where(received <= high)
-        decoded = EV.decode_task_events(part, keep_body=True).persist()
+        decoded = EV.decode_task_events(part).persist()
         if not decoded.isEmpty():
             applied = add_events(ledger, decoded, n)
             for table, rows in (("jobs", applied["jobs"]), ("job_state", applied["new_states"])):
