@@ -83,3 +83,14 @@ def test_applied_events_are_computed_once(spark):
     events = spark.createDataFrame([(jid(1), "RUNNING", ts(3), "t", "c")], "job_id string, state string, sent_at timestamp, task_arn string, cluster_arn string")
     applied = apply_events(book, events, ts(5), lambda df: kept.append(df.localCheckpoint()) or kept[-1])
     assert [df.count() for df in kept] == [1, 1] and applied["summary"].count() == 1
+
+
+def test_a_ledger_starts_from_the_copy_of_another(spark):
+    root = os.path.join(checkpoint_root(spark), "keyed", uuid.uuid4().hex)
+    one, two = (KeyedLedger(spark, os.path.join(root, name)) for name in ("one", "two"))
+    one.create({"jobs": frame(spark, "jobs", [job(1), job(2)])})
+    two.create_from(one)
+    two.write_change("jobs", frame(spark, "jobs", [job(1, completed=True)]), 0)
+    done = [{r["id"]: r["completed"] for r in book.read("jobs", 1).collect()} for book in (one, two)]
+    assert done == [{jid(1): False, jid(2): False}, {jid(1): True, jid(2): False}] and "jobs" in KEYS
+    assert not os.path.exists(os.path.join(two.path.removeprefix("file:"), "versions"))
