@@ -34,7 +34,7 @@ def test_sweep_is_the_union_of_its_checks(spark):
 
 
 def test_catalog_names_every_job():
-    assert len(JOBS) == 78 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 84 and all(callable(f) for f in JOBS.values())
 
 
 def test_command_line_writes_a_result(spark):
