@@ -1,27 +1,43 @@
 """Exact token ids of whole texts, encoding each distinct word about once per worker process.
 
 Byte-pair tokenizers first cut a text into pieces that never reach from a visible
-character into the white space after it.  A text's ids are therefore the ids of its words
-(each with the white space before it) in a row, and words repeat a lot: each is encoded by
-the ``tokenizers`` library when it is first met and then looked up.
+character into the white space after it, nor from a letter into the punctuation after it.  A
+text's ids are therefore the ids of its words (each with the white space before it) and
+punctuation marks in a row, and these repeat a lot: each is encoded by the ``tokenizers`` library
+when it is first met and then looked up.  Arrow finds the distinct words of a batch of texts, so
+that Python handles only those.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: What the quick way to cut a text cannot handle: runs of white space, and its rarer characters.
-_UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0",
-            *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")]
-_WORD = re.compile(r"\s*\S+|\s+")
-#: White space to Python, but not to the tokenizers' patterns.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-_STOPS = (".", ",")
+
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For each two bytes of UTF-8, taken as one number: can they end in one of ``characters``?"""
+    found = np.zeros(1 << 16, bool)
+    for code in map(str.encode, characters):
+        if len(code) == 1:
+            found[code[0]::256] = True
+        else:
+            found[int.from_bytes(code[-2:])] = True
+    return found
+
+
+#: White space, to Python or to the tokenizers' patterns.
+_SPACE = _endings(c for c in map(chr, range(0x3001)) if c.isspace())
+#: Latin letters; words of other scripts keep the punctuation after them.
+_LETTER = _endings(c for c in map(chr, range(0x250)) if c.isalpha())
+#: Bytes that a text may be cut before: 1 for white space, 2 for punctuation.
+_KIND = np.array([1 if c in b" \n\r\t" else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 
 
 class Encoder:
@@ -34,41 +50,40 @@ class Encoder:
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; a full stop or comma after a letter is a piece of its own."""
-        stems = {w: w[:-1] for w in words if w[-1:] in _STOPS and w[-2:-1].isascii() and w[-2:-1].isalpha()}
-        missing = list({stems.get(w, w) for w in words}.union(_STOPS).difference(self.known))
-        codes = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        known = self.known
-        known.update(zip(missing, [array("I", code.ids).tobytes() for code in codes]))
-        known.update((w, known[stem] + known[w[-1]]) for w, stem in stems.items())
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; new words are encoded first."""
+        if len(self.known) > self.remember:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, [array("I", code.ids).tobytes() for code in codes]))
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        if len(self.known) > self.remember:
-            self.known.clear()
-        look_up = self.known.__getitem__
-        split = [_words(text or "") for text in texts]
-        codes: list[bytes | None] = []
-        new: set[str] = set()
-        for words in split:
-            try:
-                codes.append(b"".join(map(look_up, words)))
-            except KeyError:
-                codes.append(None)
-                new.update(words)
-        if new:
-            self._learn(new.difference(self.known))
-        return [b"".join(map(look_up, words)) if code is None else code for words, code in zip(split, codes)]
-
-
-def _words(text: str) -> list[str]:
-    """Cut a text before its white space, where no token can lie across the cut."""
-    if any(c in text for c in _SEPARATORS):
-        return [text]
-    if any(c in text for c in _UNUSUAL):
-        return _WORD.findall(text)
-    return text.replace("\n", " \n").replace(" ", "\0 ").replace("\0 \n", "\0\n").split("\0")
+        starts, words = _words(pa.array([text or "" for text in texts], pa.large_string()))
+        words = words.dictionary_encode()
+        codes = pa.array(self._codes(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        in_texts = pa.ListArray.from_arrays(starts, codes.take(words.indices))
+        return pc.binary_join(in_texts, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
+def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, pa.LargeStringArray]:
+    """Words, cut where no token can lie across the cut, after the number of each text's first one."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    codes = np.frombuffer(data or b"", np.uint8, offsets[-1])
+    kinds = _KIND[codes]
+    at = np.flatnonzero(kinds)
+    before = codes.take(at - 2, mode="wrap").astype(np.uint16) << 8 | codes.take(at - 1, mode="wrap")
+    cut = np.zeros(len(codes) + 1, bool)
+    cut[at] = np.where(kinds[at] == 1, ~_SPACE[before], _LETTER[before])
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return pa.array(np.searchsorted(cuts, offsets), pa.int32()), words
 
 
 @lru_cache(maxsize=2)

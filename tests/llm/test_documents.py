@@ -180,6 +180,27 @@ def test_encoder_equals_whole_text_encoding(tokenizer_dir, name):
     assert encoder.encode(docs) == expected == encoder.encode(docs)
 
 
+def test_encoder_learns_words_without_their_punctuation(tokenizer_dir):
+    encoder = Encoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    encoder.encode(["one été", "one; été!", "one? été..."])
+    assert set(encoder.known) == {"one", " été", ";", "!", "?", "..."}
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_cuts_no_token(tokenizer_dir, name):
+    """Made-up texts of letters, marks and white space of all kinds, in any order."""
+    draw = random.Random(5)
+    signs = [*"aBzéÉßªñ×жД中。한12٣.,;'<=_|-!\0\x1c\x1f\u0301\u0338\u0331\u200b😀", "'s", "'ll", "the", "H\u0331", *"   \n\n\t\r\v\f\x85\xa0\u2003\u2028\u3000"]
+    docs = [".", " ", *("".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(20_000))]
+    path = os.path.join(tokenizer_dir, name)
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    expected = [np.array(code.ids, "<u4").tobytes() for code in whole.encode_batch_fast(docs, add_special_tokens=False)]
+    encoder = Encoder(path)
+    assert encoder.encode(docs) == expected
+    assert [encoder.encode([doc])[0] for doc in docs[:50]] == expected[:50] and encoder.encode([None]) == [b""] and encoder.encode([]) == []
+
+
 def test_token_files_round_trip(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     docs = ODD + [prose(3000), prose(10)]
