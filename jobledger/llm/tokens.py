@@ -11,6 +11,7 @@ that Python handles only those.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
@@ -36,6 +37,9 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 _SPACE = _endings(c for c in map(chr, range(0x3001)) if c.isspace())
 #: Latin letters; words of other scripts keep the punctuation after them.
 _LETTER = _endings(c for c in map(chr, range(0x250)) if c.isalpha())
+#: Letters of the words that need no preparation but a change of letters.
+_LATIN = "".join(c for c in map(chr, range(0x100)) if c.isalpha())
+_PLAIN = re.compile(f" ?[{_LATIN}]+").fullmatch
 #: Bytes that a text may be cut before: 1 for white space, 2 for punctuation.
 _KIND = np.array([1 if c in b" \n\r\t" else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 
@@ -49,12 +53,38 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # a marker's name inside a text is plain text
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer makes of a space and of each Latin letter before it looks for tokens.
+
+        Empty if it cuts words of letters, changes letters by their place in the word, or has
+        added tokens, which it looks for first.
+        """
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if self.tokenizer.pre_tokenizer is None or not all(token.special for token in added):
+            return {}
+
+        def prepare(text: str) -> list[str]:
+            normalizer = self.tokenizer.normalizer
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        made = {ord(c): "".join(prepare(c)) for c in _LATIN}
+        made[ord(" ")] = prepare(" a")[0].removesuffix(made[ord("a")])
+        sample = [" " + _LATIN, _LATIN, _LATIN[::-1]]
+        return made if all(prepare(text) == [text.translate(made)] for text in sample) else {}
 
     def _codes(self, words: list[str]) -> list[bytes]:
         """The ids of each word; new words are encoded first."""
         if len(self.known) > self.remember:
             self.known.clear()
         new = [word for word in words if word not in self.known]
+        if self.letters:  # the tokenizer spends most of its time on preparing words
+            tokens = self.tokenizer.model.tokenize
+            for word in filter(_PLAIN, new):
+                self.known[word] = array("I", [token.id for token in tokens(word.translate(self.letters))]).tobytes()
+            new = [word for word in new if word not in self.known]
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]
             codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)

@@ -11,7 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from jobledger.llm import contamination, licenses, ngram_join, packing, pseudonyms, token_files, toxicity
 from jobledger.llm.tokens import Encoder
@@ -186,6 +186,18 @@ def test_encoder_learns_words_without_their_punctuation(tokenizer_dir):
     assert set(encoder.known) == {"one", " été", ";", "!", "?", "..."}
 
 
+def test_encoder_prepares_plain_words_only_where_letters_stay_letters(tokenizer_dir):
+    """A tokenizer that cuts words before capitals, or has words of its own, prepares all words itself."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoder, adding = Encoder(path), Encoder(path)
+    assert encoder.letters[ord("a")] == "a"
+    adding.tokenizer.add_tokens(["own"])
+    assert adding._letters() == {}
+    encoder.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next"), encoder.tokenizer.pre_tokenizer])
+    assert encoder._letters() == {}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_cuts_no_token(tokenizer_dir, name):
     """Made-up texts of letters, marks and white space of all kinds, in any order."""
